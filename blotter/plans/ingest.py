@@ -68,15 +68,6 @@ def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_incidents_to(spark, data_dir, fresh_dir(spark, "ingest_incidents"))
 
 
-def merged_csv_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Write the merged extracts as a CSV folder (one header per part file)
-    and return its path."""
-    out = out_dir or fresh_dir(spark, "incidents_csv")
-    path = f"{out.rstrip('/')}/{MERGED_INCIDENTS}.csv"
-    write_csv(merge_extracts(spark, data_dir), path)
-    return path
-
-
 def tagged_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yearly income list once, each row tagged with its census year."""
     return union_tagged(load_income_years(spark, data_dir), "year", "int")

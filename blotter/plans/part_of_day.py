@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from blotter.functions.times import hour_from_hhmm, part_of_day
 from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_equals
-from blotter.plans.ingest import merged_csv_copy
 from blotter.schemas import INCIDENT_SCHEMA
 from blotter.sources.readers import parse_csv_column, read_text_lines
 from blotter.tables import load_incidents
@@ -48,12 +47,6 @@ def part_of_day_from_lines(spark: SparkSession, csv_dir: str,
     return part_of_day_counts(parse_csv_column(lines, INCIDENT_SCHEMA), premise)
 
 
-def part_of_day_from_text_lines(spark: SparkSession, data_dir: str,
-                                premise: str = "STREET") -> DataFrame:
-    """Ingest the extracts as a CSV copy, then count from its text lines."""
-    return part_of_day_from_lines(spark, merged_csv_copy(spark, data_dir), premise)
-
-
 # Check of incidents_by_part_of_day in DuckDB over the raw extracts.
 INCIDENTS_BY_PART_OF_DAY_SQL = """
 WITH incidents AS (

@@ -18,11 +18,9 @@ from blotter.operators.filters import filter_between, filter_null_island
 from blotter.operators.joins import CopyLimits, DEFAULT_LIMITS, join_with_strategy, \
     salted_repartition_join
 from blotter.plans import sql_checks as q
-from blotter.plans.ingest import merged_csv_copy
 from blotter.schemas import INCIDENT_SCHEMA, STATION_SCHEMA
 from blotter.sources.readers import parse_csv_column, read_text_lines
-from blotter.sources.writers import write_csv
-from blotter.tables import fresh_dir, load_incidents, load_stations
+from blotter.tables import load_incidents, load_stations
 
 # Weapon codes of firearms.
 FIREARM_CODES = (100, 199)
@@ -137,14 +135,16 @@ def firearm_distance_from_lines(spark: SparkSession, incidents_csv: str, station
     return distance_report(joined).select(F.lit(join_method).alias("join_method"), "*")
 
 
-def firearm_distance_from_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both join methods over CSV copies of the extracts and the stations."""
-    incidents_csv = merged_csv_copy(spark, data_dir)
-    stations_csv = f"{fresh_dir(spark, 'stations_csv')}/stations.csv"
-    write_csv(load_stations(spark, data_dir), stations_csv)
-    parts = [firearm_distance_from_lines(spark, incidents_csv, stations_csv, m)
-             for m in JOIN_METHODS]
-    return parts[0].union(parts[1])
+def firearm_distance_by_join_method(spark: SparkSession, incidents_csv: str,
+                                    stations_csv: str,
+                                    methods: tuple[str, ...] = JOIN_METHODS) -> DataFrame:
+    """The firearm report from CSV text lines under each join method, as one
+    table keyed by join_method."""
+    parts = [firearm_distance_from_lines(spark, incidents_csv, stations_csv, m) for m in methods]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out
 
 
 _STATION_PAIRS = f"""
@@ -179,8 +179,3 @@ WHERE weapon_used_cd BETWEEN 100 AND 199 AND lat1 IS NOT NULL AND lon1 IS NOT NU
   AND lat1 <> 0 AND lon1 <> 0
 GROUP BY division ORDER BY incidents DESC, division
 """
-
-FIREARM_DISTANCE_BY_JOIN_METHOD_SQL = f"""
-WITH report AS ({FIREARM_DISTANCE_BY_DIVISION_SQL})
-SELECT m.join_method, r.* FROM report r CROSS JOIN (VALUES ('broadcast'), ('repartition')) m(join_method)
-"""

@@ -1,6 +1,6 @@
-"""Jobs over stored copies of the tables: loading by extension, CSV and
-Parquet scans and sinks, raw text lines and their parsing, and numeric
-conversion of text columns."""
+"""Jobs over stored copies of the tables: the busiest months from a CSV
+folder, numeric conversion of text columns, and CSV and Parquet sinks
+checked by reading back what they wrote."""
 
 from __future__ import annotations
 
@@ -9,52 +9,37 @@ from pyspark.sql import functions as F
 
 from blotter.plans import sql_checks as q
 from blotter.plans.busiest_months import busiest_months_of
-from blotter.plans.ingest import merged_csv_copy, read_merged_csv
-from blotter.schemas import INCIDENT_SCHEMA, STATION_SCHEMA
-from blotter.sources.readers import parse_csv_column, read_by_extension, read_csv, \
-    read_parquet, read_text_lines
-from blotter.sources.writers import write_by_extension, write_csv, write_parquet
-from blotter.tables import EARLY_EXTRACT, fresh_dir, load_incidents, load_stations, read_extract
+from blotter.plans.ingest import read_merged_csv
+from blotter.schemas import INCIDENT_SCHEMA
+from blotter.sources.readers import read_csv, read_parquet
+from blotter.sources.writers import write_csv, write_parquet
+from blotter.tables import EARLY_EXTRACT, fresh_dir, load_incidents, read_extract
 
 
-def busiest_months_from_csv(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Busiest months computed from the merged CSV copy of the extracts."""
-    return busiest_months_of(read_merged_csv(spark, merged_csv_copy(spark, data_dir)), n)
+def busiest_months_from_csv_folder(spark: SparkSession, csv_path: str, n: int = 3) -> DataFrame:
+    """Busiest months of each year from a CSV folder of incidents (header row,
+    the 28 extract columns), read with the declared schema."""
+    return busiest_months_of(read_merged_csv(spark, csv_path), n)
 
 
-def stored_stations(spark: SparkSession, data_dir: str) -> str:
-    """Store the stations as stations.parquet and stations.csv in a new
-    folder and return the folder."""
-    base = fresh_dir(spark, "stations")
-    stations = load_stations(spark, data_dir)
-    write_by_extension(stations, "stations.parquet", base)
-    write_by_extension(stations, "stations.csv", base)
-    return base
+# Numeric columns of an extract and the type each converts to.
+NUMERIC_COLUMNS = (
+    ("dr_no", "bigint"),
+    ("time_occ", "int"),
+    ("area", "int"),
+    ("weapon_used_cd", "int"),
+    ("lat", "double"),
+    ("lon", "double"),
+)
 
 
-def stations_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations loaded from their CSV copy, the format chosen by the
-    file's extension and the columns typed by the declared schema."""
-    return read_by_extension(spark, "stations.csv", stored_stations(spark, data_dir),
-                             schema=STATION_SCHEMA)
+def incident_numbers(text: DataFrame) -> DataFrame:
+    """Convert the numeric columns of an all-text incident table.
 
-
-STATIONS_SQL = "SELECT * FROM police_stations"
-
-
-def early_extract_csv(spark: SparkSession, data_dir: str) -> str:
-    """Write the early extract as a CSV folder and return its path."""
-    path = f"{fresh_dir(spark, 'early_csv')}/{EARLY_EXTRACT}.csv"
-    write_csv(read_extract(spark, data_dir, EARLY_EXTRACT), path)
-    return path
-
-
-def early_extract_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The early extract read back from its CSV folder with the declared schema."""
-    return read_csv(spark, early_extract_csv(spark, data_dir), INCIDENT_SCHEMA)
-
-
-EARLY_EXTRACT_SQL = "SELECT * FROM crime_extract_2010_2019"
+    Text in the usual decimal form becomes that number; empty, null or other
+    text becomes null instead of failing the job.
+    """
+    return text.select(*[F.col(c).try_cast(t).alias(c) for c, t in NUMERIC_COLUMNS])
 
 
 def extracts_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,38 +49,20 @@ def extracts_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 EXTRACTS_SQL = f"WITH {q.INCIDENTS_CTE} SELECT * FROM incidents"
 
 
-def early_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines of the early extract's CSV folder, headers dropped."""
-    return read_text_lines(spark, early_extract_csv(spark, data_dir))
+def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a CSV folder at `path`, replacing it, and read it back
+    with `df`'s schema."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
 
 
-def early_extract_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The early extract's CSV lines parsed back into typed columns."""
-    return parse_csv_column(early_extract_lines(spark, data_dir), INCIDENT_SCHEMA)
-
-
-def early_extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric columns of the early extract converted from text: the CSV copy
-    is read with every column as text and cast with null for bad text."""
-    text = read_csv(spark, early_extract_csv(spark, data_dir), infer_schema=False)
-    return text.select(
-        F.col("dr_no").try_cast("bigint").alias("dr_no"),
-        F.col("time_occ").try_cast("int").alias("time_occ"),
-        F.col("area").try_cast("int").alias("area"),
-        F.col("weapon_used_cd").try_cast("int").alias("weapon_used_cd"),
-        F.col("lat").try_cast("double").alias("lat"),
-        F.col("lon").try_cast("double").alias("lon"),
-    )
-
-
-EARLY_EXTRACT_NUMBERS_SQL = """
-SELECT dr_no, time_occ, area, weapon_used_cd, lat, lon FROM crime_extract_2010_2019
-"""
+def early_extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the early extract as a CSV folder and return it read back."""
+    path = f"{fresh_dir(spark, 'early_csv')}/{EARLY_EXTRACT}.csv"
+    return csv_round_trip(read_extract(spark, data_dir, EARLY_EXTRACT), path)
 
 
-def early_extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the early extract as CSV (replacing the folder) and read it back."""
-    return early_extract_from_csv(spark, data_dir)
+EARLY_EXTRACT_SQL = "SELECT * FROM crime_extract_2010_2019"
 
 
 def incidents_parquet_round_trip(spark: SparkSession, data_dir: str,

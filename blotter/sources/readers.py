@@ -69,12 +69,17 @@ def read_text_lines(spark: SparkSession, path: str, header: str | None = None) -
     """Raw lines of text files in a string column `value`, header lines dropped.
 
     Every part file of a CSV folder starts with the same header line.  The
-    header is the first line of the table unless given; every line equal to
-    it is dropped, wherever it occurs.  Lines are kept exactly, untrimmed.
+    header is the first line of the first file in name order unless given;
+    every line equal to it is dropped, wherever it occurs.  Lines are kept
+    exactly, untrimmed.  Finding the header lists the files and reads one
+    line of one file, not the table.
     """
     lines = spark.read.text(path)
     if header is None:
-        first = lines.first()
+        files = sorted(lines.inputFiles())
+        if not files:
+            return lines
+        first = spark.read.text(files[0]).first()
         if first is None:
             return lines
         header = first["value"]
