@@ -72,36 +72,59 @@ def join_with_strategy(left: DataFrame, right: DataFrame, on: str | list[str] |
     return left.join(hinted, on, how)
 
 
+def _zero_normalized(c: Column, dtype: str) -> Column:
+    """-0.0 as 0.0, so that equal floating-point keys hash alike."""
+    return F.when(c == 0, F.lit(0.0)).otherwise(c) if dtype in ("double", "float") else c
+
+
 def salted_repartition_join(left: DataFrame, right: DataFrame, keys: list[str],
                             num_partitions: int, salt_buckets: int = 1,
                             how: str = "inner") -> DataFrame:
     """Co-partition both sides by the join key, then pair rows per key.
 
-    Both inputs are hash-partitioned into `num_partitions` by the key, and
-    the join reuses that partitioning instead of shuffling again.  With
-    `salt_buckets` > 1 a key's left rows are spread over that many
+    Both inputs are hash-partitioned into `num_partitions` by a 64-bit hash
+    of the key, and the join pairs rows of equal hash whose keys are also
+    exactly equal, so the partitioning is reused and each side is shuffled
+    once.  (Partitioning by floating-point key columns themselves would not
+    be reused: the join partitions by a normalised form of such keys and
+    would shuffle both sides a second time.)
+
+    With `salt_buckets` > 1 a key's left rows are spread over that many
     partitions by a hash of the whole row (stable when a task is retried),
     and the right rows of the key are copied to each of them, so one key
     holding a third of the rows no longer lands in one task.  Keys are
-    compared with their own types, and null keys never match.
+    compared with their own types, and null keys never match.  Output
+    columns: the keys, then the other left columns, then the other right
+    columns.
     """
-    salt_col = "_salt"
-    if salt_buckets > 1:
-        l = left.withColumn(
-            salt_col, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))
-        )
-        r = right.withColumn(
-            salt_col, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-        )
-        part_keys = keys + [salt_col]
-    else:
-        l, r, part_keys = left, right, keys
-    if how == "inner":
+    if how != "inner":
+        raise ValueError("the co-partitioned join pairs matching rows only (how='inner')")
+    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    ltypes, rtypes = dict(left.dtypes), dict(right.dtypes)
+
+    def hashed(df: DataFrame, types: dict) -> DataFrame:
         # Null keys never match; dropping them first keeps them from all
         # hashing into one partition.
-        not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        l, r = l.where(not_null), r.where(not_null)
-    l = l.repartition(num_partitions, *part_keys)
-    r = r.repartition(num_partitions, *part_keys)
-    joined = l.join(r.hint("merge"), part_keys, how)
-    return joined.drop(salt_col) if salt_buckets > 1 else joined
+        return df.where(not_null).withColumn(
+            "_key_hash", F.xxhash64(*[_zero_normalized(F.col(k), types[k]) for k in keys]))
+
+    l, r = hashed(left, ltypes), hashed(right, rtypes)
+    part_keys = ["_key_hash"]
+    if salt_buckets > 1:
+        l = l.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
+                                         F.lit(salt_buckets)))
+        r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                       F.lit(salt_buckets - 1).cast("long"))))
+        part_keys.append("_salt")
+    l = l.repartition(num_partitions, *part_keys).alias("_l")
+    r = r.repartition(num_partitions, *part_keys).alias("_r")
+    same_partition = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in part_keys]
+    # The key comparison stays a condition on each candidate pair instead of
+    # a partitioning key of the join.
+    same_key = [F.coalesce(F.col(f"_l.{k}") == F.col(f"_r.{k}"), F.lit(False)) for k in keys]
+    joined = l.join(r.hint("merge"), reduce(lambda a, b: a & b, same_partition + same_key), how)
+    rest_left = [c for c in left.columns if c not in keys]
+    rest_right = [c for c in right.columns if c not in keys]
+    return joined.select(*[F.col(f"_l.{k}").alias(k) for k in keys],
+                         *[F.col(f"_l.{c}") for c in rest_left],
+                         *[F.col(f"_r.{c}") for c in rest_right])
