@@ -44,12 +44,13 @@ def filter_null_island(df: DataFrame, lat: str = "lat", lon: str = "lon") -> Dat
 def filter_year_text(df: DataFrame, year: int, column: str = "date_occ") -> DataFrame:
     """Rows whose US date text in `column` falls in calendar `year`.
 
-    The text is parsed once and compared with the year's first and last day,
-    a range that also serves stored date columns.
+    A date of that year in the exact text form contains '/yyyy ', so that
+    plain substring test comes first: it reaches the Parquet reader, and
+    only the rows that pass it pay for the pattern check and the parse.
     """
-    d = date_from_us_text(column)
-    return df.where(d.between(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
-                              F.make_date(F.lit(year), F.lit(12), F.lit(31))))
+    text = F.col(column)
+    return df.where(text.contains(f"/{int(year):04d} ")
+                    & (F.year(date_from_us_text(column)) == F.lit(int(year))))
 
 
 def filter_year_date(df: DataFrame, year: int, column: str) -> DataFrame:

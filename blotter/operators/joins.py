@@ -50,21 +50,30 @@ def at_most_rows(df: DataFrame, max_rows: int) -> bool:
 
 def join_with_strategy(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
                        strategy: str = "none", how: str = "inner",
-                       limits: CopyLimits = DEFAULT_LIMITS) -> DataFrame:
+                       limits: CopyLimits = DEFAULT_LIMITS,
+                       right_rows_at_most: int | None = None) -> DataFrame:
     """Join `left` (the large side) to `right` with the named strategy.
 
     The hint is placed on `right`, the side that is broadcast, hashed or
     replicated.  'broadcast' and 'shuffle_replicate_nl' first check that
     `right` is within `limits`; beyond it they log the fact and use a
-    sort-merge join, which gives the same rows.
+    sort-merge join, which gives the same rows.  A caller that knows a bound
+    on the rows of `right` (a limit, or a count it already took) passes it as
+    `right_rows_at_most`, and the check uses it instead of running a job.
     """
     check_strategy(strategy)
+
+    def within(max_rows: int) -> bool:
+        if right_rows_at_most is not None and right_rows_at_most <= max_rows:
+            return True
+        return at_most_rows(right, max_rows)
+
     effective = strategy
-    if strategy == "broadcast" and not at_most_rows(right, limits.broadcast_rows):
+    if strategy == "broadcast" and not within(limits.broadcast_rows):
         log.warning("broadcast side exceeds %d rows; using a sort-merge join",
                     limits.broadcast_rows)
         effective = "merge"
-    if strategy == "shuffle_replicate_nl" and not at_most_rows(right, limits.nested_loop_rows):
+    if strategy == "shuffle_replicate_nl" and not within(limits.nested_loop_rows):
         log.warning("nested-loop side exceeds %d rows; using a sort-merge join",
                     limits.nested_loop_rows)
         effective = "merge"

@@ -60,19 +60,29 @@ def label_counts(counts: DataFrame, count_col: str = "incidents") -> DataFrame:
         .select("descent", F.col("incidents").cast("long").alias("incidents"))
 
 
+def picked_coordinates(geocodes: DataFrame, picked: DataFrame, strategy: str = "none",
+                       picked_rows: int | None = None) -> DataFrame:
+    """The (lat, lon) of every geocode row whose first ZIP is picked."""
+    return join_with_strategy(geocoded_zips(geocodes), picked, "zip", strategy,
+                              right_rows_at_most=picked_rows).select("lat", "lon")
+
+
 def descent_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
                     join1: str = "none", join2: str = "none",
-                    weight: str | None = None) -> DataFrame:
+                    weight: str | None = None, picked_rows: int | None = None,
+                    coordinate_rows: int | None = None) -> DataFrame:
     """Count `facts` (lat, lon, vict_descent[, weight]) located in the picked ZIPs.
 
     join2 joins the geocodes to the picked ZIPs, join1 the facts to the
     resulting coordinates; each join uses its named strategy.  Every pair
     of a fact and an equal coordinate counts, so a coordinate listed twice
     counts twice.  With `weight`, each fact row stands for that many
-    incidents.
+    incidents.  `picked_rows` and `coordinate_rows` are known bounds on the
+    two small sides, which spare the size checks of the copying strategies.
     """
-    coords = join_with_strategy(geocoded_zips(geocodes), picked, "zip", join2).select("lat", "lon")
-    located = join_with_strategy(facts, coords, ["lat", "lon"], join1)
+    coords = picked_coordinates(geocodes, picked, join2, picked_rows)
+    located = join_with_strategy(facts, coords, ["lat", "lon"], join1,
+                                 right_rows_at_most=coordinate_rows)
     if weight is None:
         counts = count_by(located, "vict_descent")
     else:
@@ -86,7 +96,7 @@ def descent_in_extreme_zips(spark: SparkSession, data_dir: str, extreme: str,
     picked = pick_zips(load_income(spark, data_dir, income_year), k, extreme)
     facts = incidents_of_year(load_incidents(spark, data_dir), year)
     return descent_in_zips(facts, load_geocodes(spark, data_dir), picked,
-                           join1, join2).orderBy(*result_order())
+                           join1, join2, picked_rows=k).orderBy(*result_order())
 
 
 def descent_in_richest_zips(spark: SparkSession, data_dir: str, year: int = 2015,
@@ -121,9 +131,13 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
     runs = []
     for extreme in EXTREMES:
         picked = pick_zips(income, k, extreme)
+        # The coordinates of the picked ZIPs are counted once; every run
+        # that copies them reuses the count.
+        coordinate_rows = picked_coordinates(geocodes, picked, picked_rows=k).count()
         for j1 in strategies:
             for j2 in strategies:
-                counted = descent_in_zips(facts, geocodes, picked, j1, j2, weight="n")
+                counted = descent_in_zips(facts, geocodes, picked, j1, j2, weight="n",
+                                          picked_rows=k, coordinate_rows=coordinate_rows)
                 runs.append(counted.select(F.lit(j1).alias("join1"), F.lit(j2).alias("join2"),
                                            F.lit(extreme).alias("extreme"), "descent", "incidents"))
     out = runs[0]
