@@ -17,6 +17,8 @@ from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_not_null, filter_year_text
 from blotter.operators.joins import STRATEGIES, check_strategy, join_with_strategy
 from blotter.operators.ranking import top_k
+from blotter.functions.dates import date_from_us_text
+from blotter.schemas import INCOME_YEARS
 from blotter.tables import load_geocodes, load_incidents, load_income, shared_dir
 
 EXTREMES = ("richest", "poorest")
@@ -146,6 +148,42 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
     return out
 
 
+def descent_by_census_year(spark: SparkSession, data_dir: str, k: int = 3,
+                           years: tuple[int, ...] = INCOME_YEARS) -> DataFrame:
+    """Victim descent in the k richest and k poorest ZIPs of every census year.
+
+    For each year with an income list, the incidents that occurred in that
+    year are counted in the extreme ZIPs of that year's list.  The incident
+    table is scanned once: it is reduced to counts per (year, lat, lon,
+    descent) on the map side, then joined on (year, lat, lon) to the
+    coordinates of all picked ZIPs, a table of at most a few rows per
+    picked ZIP that is copied to every task after its size is checked.
+    """
+    geocodes = load_geocodes(spark, data_dir)
+    tagged = []
+    for y in years:
+        income = load_income(spark, data_dir, y)
+        for extreme in EXTREMES:
+            coords = picked_coordinates(geocodes, pick_zips(income, k, extreme), picked_rows=k)
+            tagged.append(coords.select(F.lit(int(y)).alias("year"),
+                                        F.lit(extreme).alias("extreme"), "lat", "lon"))
+    picked = tagged[0]
+    for t in tagged[1:]:
+        picked = picked.union(t)
+    occurred = F.year(date_from_us_text("date_occ"))
+    facts = filter_not_null(load_incidents(spark, data_dir).select(
+        occurred.alias("year"), "lat", "lon", "vict_descent"), "vict_descent")
+    facts = facts.where(F.col("year").isin([int(y) for y in years])) \
+        .groupBy("year", "lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
+    located = join_with_strategy(facts, picked, ["year", "lat", "lon"], "broadcast")
+    labelled = located.select("year", "extreme", decode_descent("vict_descent").alias("descent"),
+                              "n")
+    return labelled.groupBy("year", "extreme", "descent") \
+        .agg(F.sum("n").cast("long").alias("incidents")) \
+        .orderBy(F.col("year").asc(), F.col("extreme").asc(), F.col("incidents").desc(),
+                 F.col("descent").asc_nulls_first())
+
+
 def top_income_incidents(spark: SparkSession, data_dir: str, k: int = 3,
                          income_year: int = 2015) -> DataFrame:
     """Geocoded incidents whose ZIP is one of the k highest-income ZIPs:
@@ -214,3 +252,53 @@ WHERE g.zip IN (SELECT zip FROM picked)
 # Checks of the two descent jobs in DuckDB over the raw tables.
 DESCENT_IN_RICHEST_ZIPS_SQL = _descent_sql("DESC")
 DESCENT_IN_POOREST_ZIPS_SQL = _descent_sql("ASC")
+
+
+def _descent_by_census_year_sql(years=INCOME_YEARS) -> str:
+    incomes = "\n  UNION ALL\n  ".join(
+        f"SELECT {y} AS year, zip_code, estimated_median_income FROM zip_income_{y}" for y in years)
+    return f"""
+WITH incidents AS (
+  SELECT * FROM crime_extract_2010_2019 UNION ALL SELECT * FROM crime_extract_2020_on
+), facts AS (
+  SELECT CAST(year(CASE WHEN regexp_matches(date_occ, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$')
+                        THEN try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p') END) AS INTEGER) AS year,
+         lat, lon, vict_descent
+  FROM incidents WHERE vict_descent IS NOT NULL
+), raw_income AS (
+  {incomes}
+), incomes AS (
+  SELECT year, zip_code, max(TRY_CAST(regexp_replace(estimated_median_income, '[$,]', '', 'g') AS DOUBLE)) AS income
+  FROM raw_income
+  WHERE TRY_CAST(regexp_replace(estimated_median_income, '[$,]', '', 'g') AS DOUBLE) IS NOT NULL
+  GROUP BY year, zip_code
+), ranked AS (
+  SELECT year, zip_code,
+         row_number() OVER (PARTITION BY year ORDER BY income DESC, zip_code) AS high,
+         row_number() OVER (PARTITION BY year ORDER BY income ASC, zip_code) AS low
+  FROM incomes
+), picked AS (
+  SELECT year, 'richest' AS extreme, zip_code AS zip FROM ranked WHERE high <= 3
+  UNION ALL
+  SELECT year, 'poorest' AS extreme, zip_code AS zip FROM ranked WHERE low <= 3
+), geo AS (
+  SELECT lat, lon, TRY_CAST(NULLIF(regexp_extract(zipcode, '^([0-9]+)', 1), '') AS INTEGER) AS zip
+  FROM reverse_geocodes
+), labels(code, label) AS (
+  VALUES ('A', 'Other Asian'), ('B', 'Black'), ('C', 'Chinese'), ('D', 'Cambodian'),
+         ('F', 'Filipino'), ('G', 'Guamanian'), ('H', 'Hispanic/Latin/Mexican'),
+         ('I', 'American Indian/Alaskan Native'), ('J', 'Japanese'), ('K', 'Korean'),
+         ('L', 'Laotian'), ('O', 'Other'), ('P', 'Pacific Islander'), ('S', 'Samoan'),
+         ('U', 'Hawaiian'), ('V', 'Vietnamese'), ('W', 'White'), ('X', 'Unknown'),
+         ('Z', 'Asian Indian')
+)
+SELECT f.year, p.extreme, coalesce(l.label, f.vict_descent) AS descent, COUNT(*) AS incidents
+FROM facts f JOIN geo g ON f.lat = g.lat AND f.lon = g.lon
+JOIN picked p ON g.zip = p.zip AND p.year = f.year
+LEFT JOIN labels l ON l.code = f.vict_descent
+GROUP BY 1, 2, 3 ORDER BY year, extreme, incidents DESC, descent
+"""
+
+
+# Check of descent_by_census_year in DuckDB over the raw tables.
+DESCENT_BY_CENSUS_YEAR_SQL = _descent_by_census_year_sql()
