@@ -9,7 +9,7 @@ few rows.  Counts are taken per descent code and labelled afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import decode_descent, first_zip, money_to_number
@@ -19,9 +19,11 @@ from blotter.operators.joins import STRATEGIES, check_strategy, join_with_strate
 from blotter.operators.ranking import top_k
 from blotter.functions.dates import date_from_us_text
 from blotter.schemas import INCOME_YEARS
-from blotter.tables import load_geocodes, load_incidents, load_income, shared_dir
+from blotter.tables import load_geocodes, load_incidents, load_income, shared_dir, union_all
 
 EXTREMES = ("richest", "poorest")
+
+
 def result_order():
     return [F.col("incidents").desc(), F.col("descent").asc_nulls_first()]
 
@@ -148,34 +150,57 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
     return out
 
 
+def extreme_zips_by_year(income_by_year: DataFrame, k: int = 3) -> DataFrame:
+    """The k richest and k poorest ZIPs of every year, as (year, extreme, zip).
+
+    `income_by_year` holds (year, zip_code, estimated_median_income).  Each
+    ZIP is taken once per year at its largest readable income; ranks within a
+    year break ties by the lower ZIP.  A ZIP among both extremes (a year with
+    fewer than 2k ZIPs) is listed under each.  The window is partitioned by
+    year over at most one row per ZIP code, a domain of bounded size.
+    """
+    parsed = income_by_year.select("year", "zip_code",
+                                   money_to_number("estimated_median_income").alias("income"))
+    incomes = parsed.where(F.col("income").isNotNull()).groupBy("year", "zip_code") \
+        .agg(F.max("income").alias("income"))
+    by_year = Window.partitionBy("year")
+    high = F.row_number().over(by_year.orderBy(F.col("income").desc(),
+                                               F.col("zip_code").asc_nulls_last()))
+    low = F.row_number().over(by_year.orderBy(F.col("income").asc(),
+                                              F.col("zip_code").asc_nulls_last()))
+    ranked = incomes.select("year", "zip_code", high.alias("high"), low.alias("low"))
+    extremes = F.array(F.when(F.col("high") <= k, F.lit("richest")),
+                       F.when(F.col("low") <= k, F.lit("poorest")))
+    return ranked.where((F.col("high") <= k) | (F.col("low") <= k)) \
+        .select("year", F.explode(extremes).alias("extreme"), F.col("zip_code").alias("zip")) \
+        .where(F.col("extreme").isNotNull())
+
+
 def descent_by_census_year(spark: SparkSession, data_dir: str, k: int = 3,
                            years: tuple[int, ...] = INCOME_YEARS) -> DataFrame:
     """Victim descent in the k richest and k poorest ZIPs of every census year.
 
     For each year with an income list, the incidents that occurred in that
-    year are counted in the extreme ZIPs of that year's list.  The incident
-    table is scanned once: it is reduced to counts per (year, lat, lon,
-    descent) on the map side, then joined on (year, lat, lon) to the
-    coordinates of all picked ZIPs, a table of at most a few rows per
-    picked ZIP that is copied to every task after its size is checked.
+    year are counted in the extreme ZIPs of that year's list.  The extreme
+    ZIPs of all years are ranked in one pass over the tagged income lists
+    (at most 2k rows per year), the geocodes are cut down to their
+    coordinates, and the incident table is scanned once: reduced to counts
+    per (year, lat, lon, descent) on the map side, then joined on
+    (year, lat, lon) to those coordinates, which are copied to every task
+    after their size is checked.
     """
-    geocodes = load_geocodes(spark, data_dir)
-    tagged = []
-    for y in years:
-        income = load_income(spark, data_dir, y)
-        for extreme in EXTREMES:
-            coords = picked_coordinates(geocodes, pick_zips(income, k, extreme), picked_rows=k)
-            tagged.append(coords.select(F.lit(int(y)).alias("year"),
-                                        F.lit(extreme).alias("extreme"), "lat", "lon"))
-    picked = tagged[0]
-    for t in tagged[1:]:
-        picked = picked.union(t)
+    tagged = union_all([load_income(spark, data_dir, y).select(
+        F.lit(int(y)).alias("year"), "zip_code", "estimated_median_income") for y in years])
+    picked = extreme_zips_by_year(tagged, k)
+    coords = join_with_strategy(geocoded_zips(load_geocodes(spark, data_dir)), picked, "zip",
+                                "broadcast", right_rows_at_most=2 * k * len(years)) \
+        .select("year", "extreme", "lat", "lon")
     occurred = F.year(date_from_us_text("date_occ"))
     facts = filter_not_null(load_incidents(spark, data_dir).select(
         occurred.alias("year"), "lat", "lon", "vict_descent"), "vict_descent")
     facts = facts.where(F.col("year").isin([int(y) for y in years])) \
         .groupBy("year", "lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
-    located = join_with_strategy(facts, picked, ["year", "lat", "lon"], "broadcast")
+    located = join_with_strategy(facts, coords, ["year", "lat", "lon"], "broadcast")
     labelled = located.select("year", "extreme", decode_descent("vict_descent").alias("descent"),
                               "n")
     return labelled.groupBy("year", "extreme", "descent") \
