@@ -121,8 +121,9 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
     """Both extremes under every pair of join strategies, as one table.
 
     The incidents of the year are counted per (lat, lon, descent) and that
-    much smaller table is checkpointed once to the shared folder, so the
-    runs do not each rescan the incident table.
+    much smaller table is checkpointed once to the shared folder, as are the
+    picked ZIPs of each extreme, so the runs do not each rescan the incident
+    table or re-rank the income list.
     """
     for s in strategies:
         check_strategy(s)
@@ -134,7 +135,9 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
     income = load_income(spark, data_dir, income_year)
     runs = []
     for extreme in EXTREMES:
-        picked = pick_zips(income, k, extreme)
+        # The k picked ZIPs are written once; the runs differ only in how
+        # they join, not in what they pick.
+        picked = pick_zips(income, k, extreme).checkpoint(eager=True)
         # The coordinates of the picked ZIPs are counted once; every run
         # that copies them reuses the count.
         coordinate_rows = picked_coordinates(geocodes, picked, picked_rows=k).count()
