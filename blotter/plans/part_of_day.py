@@ -18,6 +18,7 @@ from blotter.schemas import INCIDENT_SCHEMA
 from blotter.sources.readers import parse_csv_column, read_text_lines
 from blotter.tables import load_incidents
 
+
 def result_order():
     return [F.col("incidents").desc(), F.col("part_of_day").asc_nulls_first()]
 
@@ -47,6 +48,27 @@ def part_of_day_from_lines(spark: SparkSession, csv_dir: str,
     return part_of_day_counts(parse_csv_column(lines, INCIDENT_SCHEMA), premise)
 
 
+def normalized_premise(column: str = "premis_desc"):
+    """Premise text in upper case without surrounding spaces, so that
+    'Street' and 'STREET ' count as STREET; null stays null."""
+    return F.upper(F.trim(F.col(column)))
+
+
+def part_of_day_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per (normalised premise, part of the day) for every premise.
+
+    Both keys are native expressions evaluated before a map-side combined
+    count, so the shuffle carries one row per task and group; the result
+    has at most five rows per premise.  A null premise or an invalid time
+    forms its own group.
+    """
+    incidents = load_incidents(spark, data_dir).select("premis_desc", "time_occ")
+    keyed = with_part_of_day(incidents).select(
+        normalized_premise().alias("premise"), "part_of_day")
+    return count_by(keyed, "premise", "part_of_day").orderBy(
+        F.col("premise").asc_nulls_first(), *result_order())
+
+
 # Check of incidents_by_part_of_day in DuckDB over the raw extracts.
 INCIDENTS_BY_PART_OF_DAY_SQL = """
 WITH incidents AS (
@@ -64,3 +86,25 @@ SELECT CASE WHEN h IS NULL THEN NULL
        COUNT(*) AS incidents
 FROM timed GROUP BY 1 ORDER BY incidents DESC, part_of_day NULLS FIRST
 """
+
+
+# Check of part_of_day_by_premise in DuckDB over the raw extracts.
+PART_OF_DAY_BY_PREMISE_SQL = """
+WITH incidents AS (
+  SELECT * FROM crime_extract_2010_2019 UNION ALL SELECT * FROM crime_extract_2020_on
+), timed AS (
+  SELECT upper(trim(premis_desc)) AS premise,
+         CASE WHEN time_occ BETWEEN 0 AND 2359 AND time_occ % 100 < 60
+              THEN CAST(floor(time_occ / 100) AS INTEGER) END AS h
+  FROM incidents
+)
+SELECT premise,
+       CASE WHEN h IS NULL THEN NULL
+            WHEN h >= 5 AND h < 12 THEN 'Morning'
+            WHEN h >= 12 AND h < 17 THEN 'Afternoon'
+            WHEN h >= 17 AND h < 21 THEN 'Evening'
+            ELSE 'Night' END AS part_of_day,
+       COUNT(*) AS incidents
+FROM timed GROUP BY 1, 2
+ORDER BY premise NULLS FIRST, incidents DESC, part_of_day NULLS FIRST
+"""

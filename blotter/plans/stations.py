@@ -10,9 +10,10 @@ share a block location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import date_from_us_text
 from blotter.functions.geodesic import geodesic_km
 from blotter.operators.filters import filter_between, filter_null_island
 from blotter.operators.joins import CopyLimits, DEFAULT_LIMITS, join_with_strategy, \
@@ -24,8 +25,12 @@ from blotter.tables import load_incidents, load_stations
 
 # Weapon codes of firearms.
 FIREARM_CODES = (100, 199)
+
+
 def result_order():
     return [F.col("incidents").desc(), F.col("division").asc_nulls_first()]
+
+
 JOIN_METHODS = ("broadcast", "repartition")
 
 
@@ -75,34 +80,36 @@ def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_incidents_with_station(spark, data_dir).select("dr_no", "division", "distance_km")
 
 
-def firearm_locations(incidents: DataFrame) -> DataFrame:
-    """Firearm incidents with a real location, counted per (area, lat, lon).
+def firearm_locations(incidents: DataFrame, **keys: Column) -> DataFrame:
+    """Firearm incidents with a real location, counted per (area, lat, lon)
+    and per any further named key expressions.
 
     The code range and the coordinate tests reach the Parquet reader; the
     count is combined on the map side, so a hot location costs one row per
     task in the shuffle.
     """
-    firearms = filter_between(incidents.select("weapon_used_cd", "area", "lat", "lon"),
-                              "weapon_used_cd", *FIREARM_CODES)
-    return filter_null_island(firearms).groupBy("area", "lat", "lon").agg(
+    firearms = filter_between(incidents, "weapon_used_cd", *FIREARM_CODES)
+    located = filter_null_island(firearms)
+    return located.groupBy("area", "lat", "lon", *[e.alias(k) for k, e in keys.items()]).agg(
         F.count(F.lit(1)).alias("n"))
 
 
-def distance_report(located: DataFrame) -> DataFrame:
-    """Per division: the incident-weighted mean distance and the count."""
+def distance_report(located: DataFrame, *keys: str) -> DataFrame:
+    """Per division (and `keys`): the incident-weighted mean distance and
+    the count."""
     per_location = located.select(
-        "division", "n",
+        "division", *keys, "n",
         geodesic_km("lat", "lon", "station_lat", "station_lon").alias("km"))
-    return per_location.groupBy("division").agg(
+    return per_location.groupBy("division", *keys).agg(
         (F.sum(F.col("km") * F.col("n")) / F.sum("n")).alias("average_distance_km"),
         F.sum("n").alias("incidents"),
-    ).orderBy(*result_order())
+    )
 
 
 def firearm_distance_of(incidents: DataFrame, stations: DataFrame,
                         strategy: str = "broadcast") -> DataFrame:
     located = attach_station(firearm_locations(incidents), stations, strategy)
-    return distance_report(located)
+    return distance_report(located).orderBy(*result_order())
 
 
 def firearm_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +117,21 @@ def firearm_distance_by_division(spark: SparkSession, data_dir: str) -> DataFram
     return firearm_distance_of(load_incidents(spark, data_dir), load_stations(spark, data_dir))
 
 
+def firearm_distance_by_division_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firearm report per division and calendar year of occurrence, to
+    follow the mean distance over time.
+
+    The year joins the location in the map-side count, so the distance is
+    still computed once per distinct (area, location, year) rather than per
+    incident.  An unreadable occurrence date gives a null year.
+    """
+    incidents = load_incidents(spark, data_dir)
+    counted = firearm_locations(incidents, year=F.year(date_from_us_text("date_occ")))
+    located = attach_station(counted, load_stations(spark, data_dir))
+    return distance_report(located, "year").orderBy(
+        F.col("division").asc_nulls_first(), F.col("year").asc_nulls_first())
+
+
 def firearm_distance_from_lines(spark: SparkSession, incidents_csv: str, stations_csv: str,
                                 join_method: str, num_partitions: int | None = None,
                                 salt_buckets: int = 4) -> DataFrame:
@@ -132,7 +154,8 @@ def firearm_distance_from_lines(spark: SparkSession, incidents_csv: str, station
         side = stations.select(F.col("prec").alias("area"), "division",
                                F.col("y").alias("station_lat"), F.col("x").alias("station_lon"))
         joined = salted_repartition_join(located, side, ["area"], n, salt_buckets)
-    return distance_report(joined).select(F.lit(join_method).alias("join_method"), "*")
+    return distance_report(joined).orderBy(*result_order()) \
+        .select(F.lit(join_method).alias("join_method"), "*")
 
 
 def firearm_distance_by_join_method(spark: SparkSession, incidents_csv: str,
@@ -150,7 +173,7 @@ def firearm_distance_by_join_method(spark: SparkSession, incidents_csv: str,
 _STATION_PAIRS = f"""
 WITH {q.INCIDENTS_CTE},
 pairs AS (
-  SELECT i.dr_no, i.area, s.division, i.weapon_used_cd, i.lat AS lat1, i.lon AS lon1,
+  SELECT i.dr_no, i.area, s.division, i.weapon_used_cd, i.date_occ, i.lat AS lat1, i.lon AS lon1,
          s.y AS lat2, s.x AS lon2
   FROM incidents i JOIN police_stations s ON i.area = s.prec
 ),
@@ -179,3 +202,12 @@ WHERE weapon_used_cd BETWEEN 100 AND 199 AND lat1 IS NOT NULL AND lon1 IS NOT NU
   AND lat1 <> 0 AND lon1 <> 0
 GROUP BY division ORDER BY incidents DESC, division
 """
+
+FIREARM_DISTANCE_BY_DIVISION_AND_YEAR_SQL = _STATION_PAIRS + f"""
+SELECT division, year({q.us_date('date_occ')}) AS year, avg(km) AS average_distance_km,
+       COUNT(*) AS incidents
+FROM measured
+WHERE weapon_used_cd BETWEEN 100 AND 199 AND lat1 IS NOT NULL AND lon1 IS NOT NULL
+  AND lat1 <> 0 AND lon1 <> 0
+GROUP BY 1, 2 ORDER BY division NULLS FIRST, year NULLS FIRST
+"""
