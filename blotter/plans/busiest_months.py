@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.operators.aggregates import count_by
 from blotter.operators.ranking import dense_rank_within, top_n_per_group
 from blotter.plans.incidents import with_year_month
+from blotter.plans.ingest import write_curated_incidents
 from blotter.tables import load_incidents
 
 def result_order():
@@ -44,6 +45,28 @@ def busiest_months(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     return busiest_months_of(load_incidents(spark, data_dir), n)
 
 
+def busiest_months_of_curated(curated: DataFrame, n: int = 3,
+                              years: list[int] | None = None) -> DataFrame:
+    """Busiest months over the curated table, partitioned by occ_year.
+
+    The dates there are already typed, so no date text is parsed, and a
+    year restriction is a partition filter: the reader lists and opens only
+    the folders of those years.  Without `years` every year is kept,
+    including the null-year folder of unreadable dates.
+    """
+    rows = curated.select(F.col("occ_year").alias("year"), F.month("date_occ").alias("month"))
+    if years is not None:
+        rows = rows.where(F.col("year").isin([int(y) for y in years]))
+    ranked = top_n_per_group(count_by(rows, "year", "month"), ["year"], "incidents", n)
+    return ranked.select("year", "month", "incidents", "rank").orderBy(*result_order())
+
+
+def busiest_months_from_curated(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Curate the extracts into the year-partitioned table, then answer the
+    busiest months from that table."""
+    return busiest_months_of_curated(write_curated_incidents(spark, data_dir), n)
+
+
 # The same question as one SQL statement over a view of the incidents.
 BUSIEST_MONTHS_STATEMENT = """
 SELECT year, month, incidents, rank

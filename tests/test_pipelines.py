@@ -3,6 +3,7 @@ upsert and the curated table, the quarantine split, the join strategies of
 the descent report, and the CSV readers on awkward text."""
 
 import os
+import re
 import shutil
 
 import pytest
@@ -124,6 +125,17 @@ def test_curated_table_is_partitioned_by_year_and_replaced_on_rerun(spark, sf_sm
     assert "PartitionFilters: [isnotnull(occ_year" in plan
 
 
+def test_busiest_months_of_chosen_years_read_only_those_folders(spark, sf_small, workdir):
+    curated = ingest.write_curated(ingest.normalize_incidents(spark, sf_small),
+                                   os.path.join(workdir, "curated"))
+    every_year = collected(months.busiest_months_of_curated(curated))
+    assert every_year == collected(months.busiest_months(spark, sf_small))
+    chosen = months.busiest_months_of_curated(curated, years=[2015, 2021])
+    assert collected(chosen) == [r for r in every_year if r[0] in (2015, 2021)]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[occ_year#\d+ IN \(2015,2021\)\]", plan)
+
+
 def test_income_years_are_each_tagged_once(spark, sf_small):
     tagged = ingest.tagged_income(spark, sf_small)
     counts = {r.year: r["count"] for r in tagged.groupBy("year").count().collect()}
