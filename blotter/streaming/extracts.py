@@ -1,8 +1,8 @@
 """Streaming ingest of incident extract files and a running monthly count.
 
 Both jobs read a folder (or glob) of extract files as a file stream with
-the declared schema, one file per micro-batch, and record their progress
-in a checkpoint folder.  Restarted from the same checkpoint they go on
+the declared schema, a bounded number of files per micro-batch, and record
+their progress in a checkpoint folder.  Restarted from the same checkpoint they go on
 with the files not yet processed: the Parquet sink commits each batch's
 files in its own log, and the monthly counts keep their running totals in
 the state store and write each batch as a new committed snapshot.
@@ -20,6 +20,11 @@ from blotter.schemas import INCIDENT_SCHEMA
 from blotter.sources.storage import merge_into_versioned, read_latest
 from blotter.tables import fresh_dir
 
+# Files per micro-batch for the jobs that drain a landing folder: large
+# enough that a backlog of part files does not run as one batch per file,
+# bounded so that one batch's shuffle and commit stay a fixed size.
+BACKLOG_FILES_PER_BATCH = 1000
+
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
@@ -88,14 +93,14 @@ def extracts_glob(data_dir: str) -> str:
 def stream_ingest_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every extract file into a Parquet table and return the table."""
     out = fresh_dir(spark, "stream_ingest")
-    start_extract_ingest(spark, extracts_glob(data_dir), f"{out}/table",
-                         f"{out}/checkpoint").awaitTermination()
+    start_extract_ingest(spark, extracts_glob(data_dir), f"{out}/table", f"{out}/checkpoint",
+                         files_per_batch=BACKLOG_FILES_PER_BATCH).awaitTermination()
     return spark.read.schema(INCIDENT_SCHEMA).parquet(f"{out}/table")
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every extract file through the running monthly count."""
     out = fresh_dir(spark, "stream_monthly")
-    start_monthly_counts(spark, extracts_glob(data_dir), f"{out}/table",
-                         f"{out}/checkpoint").awaitTermination()
+    start_monthly_counts(spark, extracts_glob(data_dir), f"{out}/table", f"{out}/checkpoint",
+                         files_per_batch=BACKLOG_FILES_PER_BATCH).awaitTermination()
     return read_monthly_counts(spark, f"{out}/table")
