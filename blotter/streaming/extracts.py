@@ -25,6 +25,10 @@ from blotter.tables import fresh_dir
 # bounded so that one batch's shuffle and commit stay a fixed size.
 BACKLOG_FILES_PER_BATCH = 1000
 
+# State partitions of the running monthly count: its state is one row per
+# month, so a handful of partitions is enough whatever the input size.
+MONTHLY_STATE_PARTITIONS = 16
+
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
@@ -61,13 +65,19 @@ def monthly_counts_stream(stream: DataFrame) -> DataFrame:
 
 def start_monthly_counts(spark: SparkSession, source: str, table_dir: str,
                          checkpoint: str, available_now: bool = True,
-                         files_per_batch: int = 1) -> StreamingQuery:
+                         files_per_batch: int = 1,
+                         state_partitions: int = MONTHLY_STATE_PARTITIONS) -> StreamingQuery:
     """Keep the monthly counts of the arriving files in a versioned table.
 
     Each micro-batch carries the months it changed with their new totals;
     they replace those months in the table and the result is committed as
     a new snapshot.  Replaying a batch after a failure writes the same
     totals again, so the table never double counts.
+
+    A streaming aggregate keeps the shuffle partition count it was first
+    started with (it is recorded in the checkpoint) and adaptive execution
+    does not coalesce it, so the session's setting, sized for batch jobs,
+    is replaced by `state_partitions` while the query starts.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into_versioned(batch.sparkSession, table_dir, batch, ["year", "month"],
@@ -77,7 +87,12 @@ def start_monthly_counts(spark: SparkSession, source: str, table_dir: str,
               .writeStream.outputMode("update").foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    session_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", session_partitions)
 
 
 def read_monthly_counts(spark: SparkSession, table_dir: str) -> DataFrame:

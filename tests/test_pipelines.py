@@ -66,6 +66,20 @@ def test_stream_monthly_counts_survive_a_restart(spark, sf_small, workdir):
     assert same_rows(final, months.monthly_counts(load_incidents(spark, sf_small)))
 
 
+def test_monthly_count_state_keeps_its_own_partition_count(spark, sf_small, workdir):
+    source, table, checkpoint = (os.path.join(workdir, p) for p in ("in", "table", "ckpt"))
+    os.makedirs(source)
+    arrive(sf_small, EARLY_EXTRACT, source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = streams.start_monthly_counts(spark, source, table, checkpoint, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = [p for p in query.recentProgress if p.get("stateOperators")][-1]["stateOperators"][0]
+    assert state["numShufflePartitions"] == 3
+    assert same_rows(streams.read_monthly_counts(spark, table),
+                     months.monthly_counts(read_extract(spark, sf_small, EARLY_EXTRACT)))
+
+
 def test_upsert_is_idempotent_and_order_independent(spark, sf_small, workdir):
     both = ingest.upsert_to(spark, sf_small, os.path.join(workdir, "both"))
     again = ingest.upsert_to(spark, sf_small, os.path.join(workdir, "both"))
