@@ -86,28 +86,58 @@ def _zero_normalized(c: Column, dtype: str) -> Column:
     return F.when(c == 0, F.lit(0.0)).otherwise(c) if dtype in ("double", "float") else c
 
 
+# Left rows of one key above which the key is split over several tasks.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys that are split; any further keys join unsplit, still exactly.
+MAX_HOT_KEYS = 100_000
+
+
+def hot_key_buckets(hashed_left: DataFrame, hot_rows: int, max_buckets: int,
+                    max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """(_key_hash, _buckets) for the key hashes with more than `hot_rows`
+    left rows: the number of tasks its rows are spread over, one per
+    `hot_rows` rows and at most `max_buckets`.
+
+    The count per key hash combines on the map side, so a key holding a
+    third of all rows reaches the shuffle as one row per task.  At most
+    `max_keys` hashes are returned, the ones with the most rows (ties to the
+    lower hash), so every evaluation gives the same table.
+    """
+    counts = hashed_left.groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_buckets))
+    hottest = counts.where(F.col("_rows") > hot_rows) \
+        .orderBy(F.col("_rows").desc(), F.col("_key_hash").asc()).limit(max_keys)
+    return hottest.select("_key_hash", buckets.cast("long").alias("_buckets"))
+
+
 def salted_repartition_join(left: DataFrame, right: DataFrame, keys: list[str],
-                            num_partitions: int, salt_buckets: int = 1,
+                            num_partitions: int, hot_rows: int = HOT_KEY_ROWS,
                             how: str = "inner") -> DataFrame:
     """Co-partition both sides by the join key, then pair rows per key.
 
     Both inputs are hash-partitioned into `num_partitions` by a 64-bit hash
-    of the key, and the join pairs rows of equal hash whose keys are also
-    exactly equal, so the partitioning is reused and each side is shuffled
-    once.  (Partitioning by floating-point key columns themselves would not
-    be reused: the join partitions by a normalised form of such keys and
-    would shuffle both sides a second time.)
-
-    With `salt_buckets` > 1 a key's left rows are spread over that many
-    partitions by a hash of the whole row (stable when a task is retried),
-    and the right rows of the key are copied to each of them, so one key
-    holding a third of the rows no longer lands in one task.  Keys are
-    compared with their own types, and null keys never match.  Output
-    columns: the keys, then the other left columns, then the other right
-    columns.
+    of the key and a salt, and the join pairs rows of equal hash and salt
+    whose keys are also exactly equal, so the partitioning is reused and
+    each side is shuffled once for the join.  (Partitioning by
+    floating-point key columns themselves would not be reused: the join
+    partitions by a normalised form of such keys and would shuffle both
+    sides a second time.)
+
+    A key with more than `hot_rows` left rows is hot.  Its left rows are
+    spread over several salts by a hash of the whole row (stable when a
+    task is retried), one salt per `hot_rows` rows and at most
+    `num_partitions`, and its right rows are copied to each of them; every
+    other key keeps the single salt 0, so its right rows are not copied.
+    The hot keys are found exactly, by a count per key hash over the left
+    key columns; the table of the hottest `MAX_HOT_KEYS` of them is copied
+    to every task.  Keys are compared with
+    their own types, and null keys never match.  Output columns: the keys,
+    then the other left columns, then the other right columns.
     """
     if how != "inner":
         raise ValueError("the co-partitioned join pairs matching rows only (how='inner')")
+    if hot_rows < 1:
+        raise ValueError("hot_rows must be at least 1")
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     ltypes, rtypes = dict(left.dtypes), dict(right.dtypes)
 
@@ -118,13 +148,15 @@ def salted_repartition_join(left: DataFrame, right: DataFrame, keys: list[str],
             "_key_hash", F.xxhash64(*[_zero_normalized(F.col(k), types[k]) for k in keys]))
 
     l, r = hashed(left, ltypes), hashed(right, rtypes)
-    part_keys = ["_key_hash"]
-    if salt_buckets > 1:
-        l = l.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                                         F.lit(salt_buckets)))
-        r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                       F.lit(salt_buckets - 1).cast("long"))))
-        part_keys.append("_salt")
+    hot = hot_key_buckets(l.select("_key_hash"), hot_rows, num_partitions)
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1).cast("long"))
+    l = join_with_strategy(l, hot, "_key_hash", "broadcast", how="left",
+                           right_rows_at_most=MAX_HOT_KEYS).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), buckets)).drop("_buckets")
+    r = join_with_strategy(r, hot, "_key_hash", "broadcast", how="left",
+                           right_rows_at_most=MAX_HOT_KEYS).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).drop("_buckets")
+    part_keys = ["_key_hash", "_salt"]
     l = l.repartition(num_partitions, *part_keys).alias("_l")
     r = r.repartition(num_partitions, *part_keys).alias("_r")
     same_partition = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in part_keys]

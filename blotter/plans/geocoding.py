@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import first_zip
-from blotter.operators.joins import join_with_strategy, salted_repartition_join
+from blotter.operators.joins import HOT_KEY_ROWS, join_with_strategy, \
+    salted_repartition_join
 from blotter.plans import sql_checks as q
 from blotter.plans.stations import attach_station
 from blotter.schemas import INCIDENT_COLUMNS
@@ -76,13 +77,14 @@ def zipcode_join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zipcode_join_repartitioned(spark: SparkSession, data_dir: str,
                                num_partitions: int | None = None,
-                               salt_buckets: int = 4) -> DataFrame:
+                               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The coordinate join with both sides hash-partitioned by (lat, lon)
-    into `num_partitions` first; hot coordinates are salted."""
+    into `num_partitions` first; a coordinate with more than `hot_rows`
+    incidents is spread over several tasks."""
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     incidents = load_incidents(spark, data_dir).select("dr_no", "lat", "lon")
     geocodes = load_geocodes(spark, data_dir).select("lat", "lon", "zipcode")
-    return salted_repartition_join(incidents, geocodes, COORDINATES, n, salt_buckets) \
+    return salted_repartition_join(incidents, geocodes, COORDINATES, n, hot_rows) \
         .select("dr_no", "lat", "lon", "zipcode")
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import date_from_us_text
 from blotter.functions.geodesic import geodesic_km
 from blotter.operators.filters import filter_between, filter_null_island
-from blotter.operators.joins import CopyLimits, DEFAULT_LIMITS, join_with_strategy, \
-    salted_repartition_join
+from blotter.operators.joins import CopyLimits, DEFAULT_LIMITS, HOT_KEY_ROWS, \
+    join_with_strategy, salted_repartition_join
 from blotter.plans import sql_checks as q
 from blotter.schemas import INCIDENT_SCHEMA, STATION_SCHEMA
 from blotter.sources.readers import parse_csv_column, read_text_lines
@@ -134,13 +134,13 @@ def firearm_distance_by_division_and_year(spark: SparkSession, data_dir: str) ->
 
 def firearm_distance_from_lines(spark: SparkSession, incidents_csv: str, stations_csv: str,
                                 join_method: str, num_partitions: int | None = None,
-                                salt_buckets: int = 4) -> DataFrame:
+                                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The firearm report from raw CSV text lines with a chosen join method.
 
     'broadcast' copies the checked-small station table to every task;
     'repartition' hash-partitions both sides by the integer key and pairs
-    rows per partition, salting the incident side so that a hot area is
-    spread over several tasks.
+    rows per partition, spreading an area with more than `hot_rows` firearm
+    locations over several tasks.
     """
     if join_method not in JOIN_METHODS:
         raise ValueError(f"unknown join method {join_method!r}; expected one of {JOIN_METHODS}")
@@ -153,7 +153,7 @@ def firearm_distance_from_lines(spark: SparkSession, incidents_csv: str, station
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         side = stations.select(F.col("prec").alias("area"), "division",
                                F.col("y").alias("station_lat"), F.col("x").alias("station_lon"))
-        joined = salted_repartition_join(located, side, ["area"], n, salt_buckets)
+        joined = salted_repartition_join(located, side, ["area"], n, hot_rows)
     return distance_report(joined).orderBy(*result_order()) \
         .select(F.lit(join_method).alias("join_method"), "*")
 
