@@ -9,6 +9,7 @@ from blotter.functions.dates import date_from_us_text
 from blotter.functions.text import decode_descent, first_zip, money_to_number
 from blotter.functions.times import hour_from_hhmm, part_of_day, time_from_hhmm, zero_pad
 from blotter.plans import sql_checks as q
+from blotter.plans.incidents import with_year_month
 from blotter.tables import (
     EARLY_EXTRACT,
     RECENT_EXTRACT,
@@ -76,9 +77,8 @@ FROM incidents
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year and month of each incident's occurrence date."""
-    d = date_from_us_text("date_occ")
-    return load_incidents(spark, data_dir).select("dr_no", F.year(d).alias("year"),
-                                                  F.month(d).alias("month"))
+    return with_year_month(load_incidents(spark, data_dir).select("dr_no", "date_occ")) \
+        .select("dr_no", "year", "month")
 
 
 DATE_PARTS_SQL = f"""

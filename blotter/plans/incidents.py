@@ -32,6 +32,13 @@ def normalize(df: DataFrame) -> DataFrame:
 
 
 def with_year_month(df: DataFrame, date_text: str = "date_occ") -> DataFrame:
-    """Add integer year and month of a US date-text column."""
-    d = date_from_us_text(date_text)
-    return df.withColumns({"year": F.year(d), "month": F.month(d)})
+    """Add integer year and month of a US date-text column.
+
+    The text is parsed once, in a projection of its own, and both parts are
+    read from the parsed date.  (Written as year(parse) and month(parse) in
+    one projection, the parse would run twice per row: it sits in a
+    conditional branch, where common subexpressions are not shared.)
+    """
+    dated = df.withColumn("_parsed_date", date_from_us_text(date_text))
+    return dated.withColumns({"year": F.year("_parsed_date"), "month": F.month("_parsed_date")}) \
+        .drop("_parsed_date")

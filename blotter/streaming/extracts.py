@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.dates import date_from_us_text
+from blotter.plans.incidents import with_year_month
 from blotter.schemas import INCIDENT_SCHEMA
 from blotter.sources.storage import merge_into_versioned, read_latest
 from blotter.tables import fresh_dir
@@ -58,8 +58,7 @@ def monthly_counts_stream(stream: DataFrame) -> DataFrame:
     """Running incidents per (year, month) of occurrence.  No watermark:
     a report filed years late still counts in its month, and the state
     holds one row per month."""
-    d = date_from_us_text("date_occ")
-    months = stream.select(F.year(d).alias("year"), F.month(d).alias("month"))
+    months = with_year_month(stream.select("date_occ")).select("year", "month")
     return months.groupBy("year", "month").agg(F.count(F.lit(1)).alias("incidents"))
 
 
