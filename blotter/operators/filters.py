@@ -41,15 +41,26 @@ def filter_null_island(df: DataFrame, lat: str = "lat", lon: str = "lon") -> Dat
     )
 
 
-def filter_year_text(df: DataFrame, year: int, column: str = "date_occ") -> DataFrame:
-    """Rows whose US date text in `column` falls in calendar `year`.
+def year_text_hint(years, column: str = "date_occ"):
+    """A cheap test that every US date text of one of `years` passes.
 
-    A date of that year in the exact text form contains '/yyyy ', so that
-    plain substring test comes first: it reaches the Parquet reader, and
-    only the rows that pass it pay for the pattern check and the parse.
+    A date of year yyyy in the exact text form contains '/yyyy ', so this
+    plain substring test reaches the Parquet reader and lets only the rows
+    that pass it pay for the pattern check and the parse.  It is a
+    prefilter: other text can pass it too.
     """
     text = F.col(column)
-    return df.where(text.contains(f"/{int(year):04d} ")
+    tests = [text.contains(f"/{int(y):04d} ") for y in years]
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
+
+
+def filter_year_text(df: DataFrame, year: int, column: str = "date_occ") -> DataFrame:
+    """Rows whose US date text in `column` falls in calendar `year`; the
+    substring test of `year_text_hint` runs before the parse."""
+    return df.where(year_text_hint([year], column)
                     & (F.year(date_from_us_text(column)) == F.lit(int(year))))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import decode_descent, first_zip, money_to_number
 from blotter.operators.aggregates import count_by
-from blotter.operators.filters import filter_not_null, filter_year_text
+from blotter.operators.filters import filter_not_null, filter_year_text, year_text_hint
 from blotter.operators.joins import STRATEGIES, check_strategy, join_with_strategy
 from blotter.operators.ranking import top_k
 from blotter.functions.dates import date_from_us_text
@@ -199,7 +199,9 @@ def descent_by_census_year(spark: SparkSession, data_dir: str, k: int = 3,
                                 "broadcast", right_rows_at_most=2 * k * len(years)) \
         .select("year", "extreme", "lat", "lon")
     occurred = F.year(date_from_us_text("date_occ"))
-    facts = filter_not_null(load_incidents(spark, data_dir).select(
+    # The substring prefilter drops the other years' rows before any parse.
+    incidents = load_incidents(spark, data_dir).where(year_text_hint(years))
+    facts = filter_not_null(incidents.select(
         occurred.alias("year"), "lat", "lon", "vict_descent"), "vict_descent")
     facts = facts.where(F.col("year").isin([int(y) for y in years])) \
         .groupBy("year", "lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))

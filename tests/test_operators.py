@@ -14,6 +14,7 @@ from blotter.operators.filters import (
     filter_prefix,
     filter_regex,
     filter_year_text,
+    year_text_hint,
 )
 from blotter.operators.joins import STRATEGIES, CopyLimits, at_most_rows, join_with_strategy, \
     hot_key_buckets, salted_repartition_join
@@ -217,3 +218,16 @@ def test_filters(spark):
     assert rows(filter_prefix(df, "weapon", "1"), "weapon") == [(12,), (100,), (199,)]
     assert rows(filter_null_island(df), "weapon") == [(100,), (199,)]
     assert rows(filter_year_text(df, 2015), "weapon") == [(100,), (2100,)]
+
+
+def test_year_text_hint_is_a_prefilter_only(spark):
+    df = spark.createDataFrame(
+        [(1, "06/01/2015 12:00:00 AM"), (2, "06/01/2017 01:30:00 PM"),
+         (3, "06/01/2016 12:00:00 AM"), (4, "6/1/2015 12:00:00 AM"),
+         (5, "02/30/2015 12:00:00 AM"), (6, None)],
+        "id int, date_occ string")
+    # Texts 4 (short month and day) and 5 (no such day) pass the hint but
+    # are not dates, so the full year filter still drops them.
+    hinted = {r.id for r in df.where(year_text_hint([2015, 2017])).collect()}
+    assert hinted == {1, 2, 4, 5}
+    assert {r.id for r in filter_year_text(df, 2015).collect()} == {1}
