@@ -18,6 +18,7 @@ from blotter.operators.filters import filter_not_null, filter_year_text, year_te
 from blotter.operators.joins import STRATEGIES, check_strategy, join_with_strategy
 from blotter.operators.ranking import top_k
 from blotter.functions.dates import date_from_us_text
+from blotter.plans.ingest import write_curated_incidents
 from blotter.schemas import INCOME_YEARS
 from blotter.tables import load_geocodes, load_incidents, load_income, shared_dir, union_all
 
@@ -214,6 +215,43 @@ def descent_by_census_year(spark: SparkSession, data_dir: str, k: int = 3,
                  F.col("descent").asc_nulls_first())
 
 
+def descent_of_curated(curated: DataFrame, geocodes: DataFrame, income: DataFrame,
+                       year: int = 2015, k: int = 3) -> DataFrame:
+    """Victim descent in the k richest and the k poorest ZIPs, over the
+    curated table partitioned by occ_year.
+
+    The year is a partition filter, so only that year's folder is read and
+    no date text is parsed.  The picked ZIPs of both extremes are tagged
+    and cut down to their coordinates as one small table (copied to every
+    task after its size check), so the incidents of the year are counted
+    per (lat, lon, descent) on the map side and joined once for both
+    extremes.
+    """
+    facts = filter_not_null(curated.where(F.col("occ_year") == F.lit(int(year)))
+                            .select("lat", "lon", "vict_descent"), "vict_descent") \
+        .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
+    picked = union_all([pick_zips(income, k, e).select(F.lit(e).alias("extreme"), "zip")
+                        for e in EXTREMES])
+    coords = join_with_strategy(geocoded_zips(geocodes), picked, "zip", "broadcast",
+                                right_rows_at_most=2 * k).select("extreme", "lat", "lon")
+    located = join_with_strategy(facts, coords, ["lat", "lon"], "broadcast")
+    labelled = located.select("extreme", decode_descent("vict_descent").alias("descent"), "n")
+    return labelled.groupBy("extreme", "descent") \
+        .agg(F.sum("n").cast("long").alias("incidents")) \
+        .orderBy(F.col("extreme").asc(), F.col("incidents").desc(),
+                 F.col("descent").asc_nulls_first())
+
+
+def descent_from_curated(spark: SparkSession, data_dir: str, year: int = 2015,
+                         k: int = 3) -> DataFrame:
+    """Curate the extracts into the year-partitioned table, then count
+    victim descent of `year` in the k richest and k poorest ZIPs of the
+    2015 income list from it."""
+    curated = write_curated_incidents(spark, data_dir)
+    return descent_of_curated(curated, load_geocodes(spark, data_dir),
+                              load_income(spark, data_dir, 2015), year, k)
+
+
 def top_income_incidents(spark: SparkSession, data_dir: str, k: int = 3,
                          income_year: int = 2015) -> DataFrame:
     """Geocoded incidents whose ZIP is one of the k highest-income ZIPs:
@@ -283,6 +321,15 @@ WHERE g.zip IN (SELECT zip FROM picked)
 DESCENT_IN_RICHEST_ZIPS_SQL = _descent_sql("DESC")
 DESCENT_IN_POOREST_ZIPS_SQL = _descent_sql("ASC")
 
+# Check of descent_from_curated in DuckDB: both extremes, tagged.
+DESCENT_FROM_CURATED_SQL = f"""
+SELECT * FROM (
+  SELECT 'poorest' AS extreme, descent, incidents FROM ({DESCENT_IN_POOREST_ZIPS_SQL})
+  UNION ALL
+  SELECT 'richest' AS extreme, descent, incidents FROM ({DESCENT_IN_RICHEST_ZIPS_SQL})
+) ORDER BY extreme, incidents DESC, descent NULLS FIRST
+"""
+
 
 def _descent_by_census_year_sql(years=INCOME_YEARS) -> str:
     incomes = "\n  UNION ALL\n  ".join(

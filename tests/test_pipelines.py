@@ -17,8 +17,8 @@ from blotter.sources.readers import parse_csv_column, read_by_extension, read_cs
     read_text_lines
 from blotter.sources.writers import write_by_extension, write_csv
 from blotter.streaming import extracts as streams
-from blotter.tables import EARLY_EXTRACT, EXTRACTS, RECENT_EXTRACT, load_incidents, \
-    load_stations, read_extract, table_path
+from blotter.tables import EARLY_EXTRACT, EXTRACTS, RECENT_EXTRACT, load_geocodes, \
+    load_incidents, load_income, load_stations, read_extract, table_path
 from blotter.testing import row_differences
 
 
@@ -150,6 +150,19 @@ def test_busiest_months_of_chosen_years_read_only_those_folders(spark, sf_small,
     assert re.search(r"PartitionFilters: \[occ_year#\d+ IN \(2015,2021\)\]", plan)
 
 
+def test_descent_from_curated_equals_both_extremes_and_reads_one_year(spark, sf_small, workdir):
+    curated = ingest.write_curated(ingest.normalize_incidents(spark, sf_small),
+                                   os.path.join(workdir, "curated"))
+    got = descent.descent_of_curated(curated, load_geocodes(spark, sf_small),
+                                     load_income(spark, sf_small, 2015))
+    expected = sorted(
+        [("poorest",) + r for r in collected(descent.descent_in_poorest_zips(spark, sf_small))]
+        + [("richest",) + r for r in collected(descent.descent_in_richest_zips(spark, sf_small))])
+    assert sorted(collected(got)) == expected
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*occ_year#\d+ = 2015", plan)
+
+
 def test_income_years_are_each_tagged_once(spark, sf_small):
     tagged = ingest.tagged_income(spark, sf_small)
     counts = {r.year: r["count"] for r in tagged.groupBy("year").count().collect()}
@@ -206,8 +219,6 @@ JOIN_NODES = {"broadcast": "BroadcastHashJoin", "merge": "SortMergeJoin",
 
 @pytest.mark.parametrize("strategy", sorted(JOIN_NODES))
 def test_descent_runs_plan_the_named_joins(spark, sf_small, strategy):
-    from blotter.tables import load_geocodes, load_income
-
     picked = descent.pick_zips(load_income(spark, sf_small, 2015), 3, "richest")
     facts = descent.incidents_of_year(load_incidents(spark, sf_small), 2015)
     report = descent.descent_in_zips(facts, load_geocodes(spark, sf_small), picked,
