@@ -72,11 +72,12 @@ def picked_coordinates(geocodes: DataFrame, picked: DataFrame, strategy: str = "
                               right_rows_at_most=picked_rows).select("lat", "lon")
 
 
-def descent_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
-                    join1: str = "none", join2: str = "none",
-                    weight: str | None = None, picked_rows: int | None = None,
-                    coordinate_rows: int | None = None) -> DataFrame:
-    """Count `facts` (lat, lon, vict_descent[, weight]) located in the picked ZIPs.
+def descent_codes_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
+                          join1: str = "none", join2: str = "none",
+                          weight: str | None = None, picked_rows: int | None = None,
+                          coordinate_rows: int | None = None) -> DataFrame:
+    """Count `facts` (lat, lon, vict_descent[, weight]) located in the picked
+    ZIPs, per descent code: (vict_descent, incidents).
 
     join2 joins the geocodes to the picked ZIPs, join1 the facts to the
     resulting coordinates; each join uses its named strategy.  Every pair
@@ -89,10 +90,17 @@ def descent_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
     located = join_with_strategy(facts, coords, ["lat", "lon"], join1,
                                  right_rows_at_most=coordinate_rows)
     if weight is None:
-        counts = count_by(located, "vict_descent")
-    else:
-        counts = located.groupBy("vict_descent").agg(F.sum(weight).alias("incidents"))
-    return label_counts(counts)
+        return count_by(located, "vict_descent")
+    return located.groupBy("vict_descent").agg(F.sum(weight).alias("incidents"))
+
+
+def descent_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
+                    join1: str = "none", join2: str = "none",
+                    weight: str | None = None, picked_rows: int | None = None,
+                    coordinate_rows: int | None = None) -> DataFrame:
+    """`descent_codes_in_zips` with the codes labelled: (descent, incidents)."""
+    return label_counts(descent_codes_in_zips(facts, geocodes, picked, join1, join2, weight,
+                                              picked_rows, coordinate_rows))
 
 
 def descent_in_extreme_zips(spark: SparkSession, data_dir: str, extreme: str,
@@ -144,14 +152,17 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
         coordinate_rows = picked_coordinates(geocodes, picked, picked_rows=k).count()
         for j1 in strategies:
             for j2 in strategies:
-                counted = descent_in_zips(facts, geocodes, picked, j1, j2, weight="n",
-                                          picked_rows=k, coordinate_rows=coordinate_rows)
+                counted = descent_codes_in_zips(facts, geocodes, picked, j1, j2, weight="n",
+                                                picked_rows=k, coordinate_rows=coordinate_rows)
                 runs.append(counted.select(F.lit(j1).alias("join1"), F.lit(j2).alias("join2"),
-                                           F.lit(extreme).alias("extreme"), "descent", "incidents"))
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.union(r)
-    return out
+                                           F.lit(extreme).alias("extreme"), "vict_descent",
+                                           "incidents"))
+    # The codes are labelled once, over the union of all runs' counts (at
+    # most one row per run and code), not once per run.
+    labelled = union_all(runs).select("join1", "join2", "extreme",
+                                      decode_descent("vict_descent").alias("descent"), "incidents")
+    return labelled.groupBy("join1", "join2", "extreme", "descent") \
+        .agg(F.sum("incidents").cast("long").alias("incidents"))
 
 
 def extreme_zips_by_year(income_by_year: DataFrame, k: int = 3) -> DataFrame:
