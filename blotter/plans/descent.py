@@ -65,28 +65,35 @@ def label_counts(counts: DataFrame, count_col: str = "incidents") -> DataFrame:
         .select("descent", F.col("incidents").cast("long").alias("incidents"))
 
 
+def coordinates_in(zips: DataFrame, picked: DataFrame, strategy: str = "none",
+                   picked_rows: int | None = None) -> DataFrame:
+    """The (lat, lon) of every row of `zips` (lat, lon, zip) whose ZIP is picked."""
+    return join_with_strategy(zips, picked, "zip", strategy,
+                              right_rows_at_most=picked_rows).select("lat", "lon")
+
+
 def picked_coordinates(geocodes: DataFrame, picked: DataFrame, strategy: str = "none",
                        picked_rows: int | None = None) -> DataFrame:
     """The (lat, lon) of every geocode row whose first ZIP is picked."""
-    return join_with_strategy(geocoded_zips(geocodes), picked, "zip", strategy,
-                              right_rows_at_most=picked_rows).select("lat", "lon")
+    return coordinates_in(geocoded_zips(geocodes), picked, strategy, picked_rows)
 
 
-def descent_codes_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
+def descent_codes_in_zips(facts: DataFrame, zips: DataFrame, picked: DataFrame,
                           join1: str = "none", join2: str = "none",
                           weight: str | None = None, picked_rows: int | None = None,
                           coordinate_rows: int | None = None) -> DataFrame:
     """Count `facts` (lat, lon, vict_descent[, weight]) located in the picked
     ZIPs, per descent code: (vict_descent, incidents).
 
-    join2 joins the geocodes to the picked ZIPs, join1 the facts to the
-    resulting coordinates; each join uses its named strategy.  Every pair
-    of a fact and an equal coordinate counts, so a coordinate listed twice
-    counts twice.  With `weight`, each fact row stands for that many
-    incidents.  `picked_rows` and `coordinate_rows` are known bounds on the
-    two small sides, which spare the size checks of the copying strategies.
+    `zips` holds the geocodes as (lat, lon, zip), see `geocoded_zips`.
+    join2 joins them to the picked ZIPs, join1 the facts to the resulting
+    coordinates; each join uses its named strategy.  Every pair of a fact
+    and an equal coordinate counts, so a coordinate listed twice counts
+    twice.  With `weight`, each fact row stands for that many incidents.
+    `picked_rows` and `coordinate_rows` are known bounds on the two small
+    sides, which spare the size checks of the copying strategies.
     """
-    coords = picked_coordinates(geocodes, picked, join2, picked_rows)
+    coords = coordinates_in(zips, picked, join2, picked_rows)
     located = join_with_strategy(facts, coords, ["lat", "lon"], join1,
                                  right_rows_at_most=coordinate_rows)
     if weight is None:
@@ -99,8 +106,8 @@ def descent_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
                     weight: str | None = None, picked_rows: int | None = None,
                     coordinate_rows: int | None = None) -> DataFrame:
     """`descent_codes_in_zips` with the codes labelled: (descent, incidents)."""
-    return label_counts(descent_codes_in_zips(facts, geocodes, picked, join1, join2, weight,
-                                              picked_rows, coordinate_rows))
+    return label_counts(descent_codes_in_zips(facts, geocoded_zips(geocodes), picked, join1,
+                                              join2, weight, picked_rows, coordinate_rows))
 
 
 def descent_in_extreme_zips(spark: SparkSession, data_dir: str, extreme: str,
@@ -140,7 +147,9 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
         .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
     shared_dir(spark)
     facts = facts.checkpoint(eager=True)
-    geocodes = load_geocodes(spark, data_dir)
+    # One projection of the geocodes serves every run, so the runs differ
+    # only in their joins.
+    zips = geocoded_zips(load_geocodes(spark, data_dir))
     income = load_income(spark, data_dir, income_year)
     runs = []
     for extreme in EXTREMES:
@@ -149,10 +158,10 @@ def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 201
         picked = pick_zips(income, k, extreme).checkpoint(eager=True)
         # The coordinates of the picked ZIPs are counted once; every run
         # that copies them reuses the count.
-        coordinate_rows = picked_coordinates(geocodes, picked, picked_rows=k).count()
+        coordinate_rows = coordinates_in(zips, picked, picked_rows=k).count()
         for j1 in strategies:
             for j2 in strategies:
-                counted = descent_codes_in_zips(facts, geocodes, picked, j1, j2, weight="n",
+                counted = descent_codes_in_zips(facts, zips, picked, j1, j2, weight="n",
                                                 picked_rows=k, coordinate_rows=coordinate_rows)
                 runs.append(counted.select(F.lit(j1).alias("join1"), F.lit(j2).alias("join2"),
                                            F.lit(extreme).alias("extreme"), "vict_descent",
