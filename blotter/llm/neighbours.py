@@ -24,9 +24,9 @@ from blotter.llm.corpus import load
 from blotter.tables import shared_dir
 
 #: Neighbours of a node, trees to start from, vectors in a leaf and in a tree's task.
-DEGREE, TREES, LEAF, TREE_ROWS = 16, 4, 512, 16384
+DEGREE, TREES, LEAF, TREE_ROWS = 32, 4, 512, 16384
 #: Rounds of NN-descent; steps of a query's walk and how many nodes it keeps in view.
-DESCENTS, STEPS, VIEW = 2, 3, 48
+DESCENTS, STEPS, VIEW = 2, 4, 320
 
 
 def matrix(column: pa.Array, kind: type = np.float32) -> np.ndarray:
