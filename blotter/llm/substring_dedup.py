@@ -12,8 +12,9 @@ if at least `window` consecutive words of it also start earlier in the corpus.
    places run on in the same reference document. At a factor's end the next
    window is looked up anew, so passages across a boundary are found as well.
 
-The factors' words are removed. Texts are shuffled by id once, in one exchange
-that both the index and the removal read; all else are hashes and places.
+The factors' words are removed. A text that an earlier document has as a whole is
+one factor, so large groups of copies don't enter the index. Texts are shuffled
+by id once, in one exchange that all steps read; all else are hashes and places.
 """
 
 from __future__ import annotations
@@ -97,6 +98,14 @@ def windows(marked: DataFrame, window: int) -> DataFrame:
     return marked.mapInArrow(find, "doc_id long, start int, hash long")
 
 
+def exact_copies(documents: DataFrame) -> DataFrame:
+    """doc_id and copy_of of every text that a smaller doc_id also has, by two hashes."""
+    hashed = documents.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+    first = hashed.groupBy("h1", "h2").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).filter("n > 1")
+    return hashed.join(first, ["h1", "h2"]).filter("doc_id > copy_of").select("doc_id", "copy_of").distinct()
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, start, from_id, from_start: every window that also starts earlier, and where it does first."""
     found = anchors(documents, window)
@@ -131,17 +140,22 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     what repeats in it is removed from each of them, but neither repeats the other.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    places = repeated_windows(documents.filter("doc_id is not null"), window).groupBy("doc_id").agg(
+    known = documents.filter("doc_id is not null")
+    copies = exact_copies(known)
+    originals = known.join(copies, "doc_id", "left_anti")
+    places = repeated_windows(originals, window).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "from_id", "from_start")).alias("windows"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches):
             rows = []
-            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(),
-                                           batch.column("windows")):
+            for doc_id, text, copy_of, found in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "copy_of")),
+                                                    batch.column("windows")):
                 words, parts = (text or "").encode().split(), []
                 keep = np.ones(len(words), bool)
-                if found.is_valid:
+                if copy_of is not None and len(words) >= window:
+                    kept, parts = [], [(0, len(words), copy_of, 0)]
+                elif found.is_valid:
                     parts = factors(*(np.asarray(found.values.field(k)) for k in range(3)), window)
                     for start, end, _, _ in parts:
                         keep[start:end] = False
@@ -153,7 +167,9 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                                  dict(zip(("start", "end", "from_id", "from_start"), x)) for x in parts]})
             yield pa.RecordBatch.from_pylist(rows, schema=_KEPT)
 
-    return documents.join(places, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(
+    joined = known.join(places, "doc_id", "left").join(copies, "doc_id", "left").unionByName(
+        documents.filter("doc_id is null"), allowMissingColumns=True)
+    return joined.select("doc_id", "text", "windows", "copy_of").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept string, "
                 "factors array<struct<start: int, end: int, from_id: long, from_start: int>>")
 
