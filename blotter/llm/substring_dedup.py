@@ -132,14 +132,15 @@ def factors(start: np.ndarray, from_id: np.ndarray, from_start: np.ndarray,
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, n_words, kept text and factors (start, end, from_id, from_start) of every row.
+    """doc_id (a long), n_words, kept text and factors (start, end, from_id, from_start) of every row.
 
     Words are what white space parts, taken as they are; kept ones are joined
     by one space. A null text has no words. A row without an id keeps all its
     words and is no reference. Rows that repeat an id and text are one document:
     what repeats in it is removed from each of them, but neither repeats the other.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    # Without casts or aliases, so that Spark sees one text exchange and reuses it.
+    documents = documents.select("doc_id", "text")
     known = documents.filter("doc_id is not null")
     copies = exact_copies(known)
     originals = known.join(copies, "doc_id", "left_anti")
