@@ -170,12 +170,12 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                     "ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))})
 
     stored = spark.read.schema(SECTION_SCHEMA).parquet(path)
-    # One row per shard, however many documents it has, so one task can add them up.
+    # One row per shard, however many documents it has: one task can add them up, and any task can hold them.
     before = stored.groupBy("shard").agg(
         F.max(F.col("start") + F.element_at("bounds", -1)).alias("size")).select(
         "shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
     return (stored.mapInArrow(documents, "doc_id long, shard int, start long, ids array<int>")
-            .join(before, "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
+            .join(F.broadcast(before), "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
 
 
 def id_digests(stored: DataFrame) -> DataFrame:

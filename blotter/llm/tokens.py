@@ -17,10 +17,13 @@ import pyarrow as pa
 from blotter.llm import words as w
 
 #: Words whose ids a worker remembers. Beyond it, those not seen lately are forgotten.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 _LETTER = w.byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
 _STOP = w.byte_set(b".,")
+#: How byte-level vocabularies spell bytes: printable ones as they are, the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def vocabulary_path(path: str | None, name: str) -> str:
@@ -85,18 +88,26 @@ class WordEncoder:
         def ids(text: str) -> list[int]:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-        if ids("to be,or\nnot.") != [i for x in ("to", "be", ",", "or", "not", ".") for i in ids(x)]:
-            raise ValueError(f"{path}: ids depend on a word's surroundings, so words can't be encoded apart")
+        parts = ["to", "Be", ",", "or", "não", ".", "ÀŒ", "σ", "ss"]
+        if ids("to Be,or\nnão. ÀŒ σ\tss") != [
+                i for x in self.solve([x.encode() for x in parts]) for i in np.frombuffer(x, np.uint32).tolist()]:
+            raise ValueError(f"{path}: not a byte-level vocabulary that parts words at white space and stops")
 
     def solve(self, words: list[bytes]) -> list[bytes]:
-        out = []
-        for at in range(0, len(words), 2_000):
-            part = [x.decode() for x in words[at:at + 2_000]]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32).tobytes()
-            bounds = 4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1))
-            out += [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        return out
+        """The ids of each word; words of letters only go to the model directly, which saves most of the time."""
+        ids, bounds, normal, tokenize = [], [0], self.tokenizer.normalizer, self.tokenizer.model.tokenize
+        for word in words:
+            text = word.decode()
+            if text.isascii() and text.isalpha():
+                ids += [token.id for token in tokenize(text.lower())]
+            elif text.isalpha():
+                spelled = normal.normalize_str(text).encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids += [token.id for token in tokenize(spelled)]
+            else:
+                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
+            bounds.append(4 * len(ids))
+        data = np.array(ids, np.uint32).tobytes()
+        return [data[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and how many each text has."""
