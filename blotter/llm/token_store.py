@@ -55,7 +55,7 @@ class WaveletMatrix:
                 if len(plane) else np.zeros(0, np.uint32)
             planes.append(plane.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(step)]).astype(np.uint32).tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ones) if planes else 0, planes, ranks)
 
     def _ones(self, plane: int, end: int) -> int:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,12 @@ import pyarrow as pa
 from blotter.llm import words as w
 
 #: Words whose ids a worker remembers. Beyond it, those not seen lately are forgotten.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 _LETTER = w.byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
-_STOP = w.byte_set(b".,")
+#: Marks that part words wherever they stand; an apostrophe doesn't, and <| |> can enclose special tokens.
+_STOP = w.byte_set(b'!"#$%&()*+,-./:;=?@[\\]^_`{}~')
+_ID = attrgetter("id")
 #: How byte-level vocabularies spell bytes: printable ones as they are, the others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -32,7 +35,7 @@ def vocabulary_path(path: str | None, name: str) -> str:
 
 
 def split_at_stops(found: w.Words, offsets: np.ndarray) -> w.Words:
-    """Cut words between an ASCII letter and a full stop or comma beside it."""
+    """Cut words between an ASCII letter and a stop mark beside it."""
     letter, stop = _LETTER[found.data], _STOP[found.data]
     cuts = np.flatnonzero((letter[:-1] & stop[1:]) | (stop[:-1] & letter[1:])) + 1
     cuts = cuts[~np.isin(cuts, offsets)]
@@ -55,13 +58,9 @@ class WordMemory:
         if len(self.recent) > REMEMBERED_WORDS // 2:
             self.recent, self.older = {}, self.recent
         recent, older = self.recent, self.older
-        new = []
-        for x in distinct:
-            if x not in recent:
-                if x in older:
-                    recent[x] = older[x]
-                else:
-                    new.append(x)
+        missing = [x for x in distinct if x not in recent]
+        recent.update((x, older[x]) for x in missing if x in older)
+        new = [x for x in missing if x not in older]
         recent.update(zip(new, self.solve(new)))
         return [recent[x] for x in distinct]
 
@@ -99,10 +98,10 @@ class WordEncoder:
         for word in words:
             text = word.decode()
             if text.isascii() and text.isalpha():
-                ids += [token.id for token in tokenize(text.lower())]
+                ids += map(_ID, tokenize(text.lower()))
             elif text.isalpha():
                 spelled = normal.normalize_str(text).encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids += [token.id for token in tokenize(spelled)]
+                ids += map(_ID, tokenize(spelled))
             else:
                 ids += self.tokenizer.encode(text, add_special_tokens=False).ids
             bounds.append(4 * len(ids))
