@@ -1,36 +1,19 @@
 """Equi-joins with a selectable physical strategy.
 
-Every strategy returns the same rows; only the plan differs.  The copying
-strategies (broadcast, nested loop) are applied only after the side to be
-copied has been counted and found small, and fall back to a shuffled join
-beyond that bound, so no strategy can copy a table that grows with the data
-to every executor.
+Every strategy returns the same rows; only the plan differs.  Left to itself,
+Spark broadcasts a side that is small enough, shuffles both otherwise, and
+splits the partitions of hot keys while it runs.
 """
 
 from __future__ import annotations
 
-import logging
-from functools import reduce
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-log = logging.getLogger(__name__)
 
 # Strategy names: the planner's choice, then Spark's four join hints.
 STRATEGIES = ("none", "broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 
-
-@dataclass(frozen=True)
-class CopyLimits:
-    """Largest row counts a side may have to be copied to every task."""
-
-    broadcast_rows: int = 2_000_000
-    nested_loop_rows: int = 10_000
-
-
-DEFAULT_LIMITS = CopyLimits()
+# Strategies that copy the right side to every task.
+COPYING = ("broadcast", "shuffle_replicate_nl")
 
 
 def check_strategy(strategy: str) -> str:
@@ -39,133 +22,18 @@ def check_strategy(strategy: str) -> str:
     return strategy
 
 
-def at_most_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Each task stops reading after `max_rows + 1` rows, so the check costs
-    little even when the table turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_with_strategy(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
                        strategy: str = "none", how: str = "inner",
-                       limits: CopyLimits = DEFAULT_LIMITS,
-                       right_rows_at_most: int | None = None) -> DataFrame:
+                       copied_rows_at_most: int | None = None) -> DataFrame:
     """Join `left` (the large side) to `right` with the named strategy.
 
     The hint is placed on `right`, the side that is broadcast, hashed or
-    replicated.  'broadcast' and 'shuffle_replicate_nl' first check that
-    `right` is within `limits`; beyond it they log the fact and use a
-    sort-merge join, which gives the same rows.  A caller that knows a bound
-    on the rows of `right` (a limit, or a count it already took) passes it as
-    `right_rows_at_most`, and the check uses it instead of running a job.
+    replicated.  With `copied_rows_at_most`, a strategy that copies `right`
+    first counts it, and a larger table is an error that states its size.
     """
-    check_strategy(strategy)
-
-    def within(max_rows: int) -> bool:
-        if right_rows_at_most is not None and right_rows_at_most <= max_rows:
-            return True
-        return at_most_rows(right, max_rows)
-
-    effective = strategy
-    if strategy == "broadcast" and not within(limits.broadcast_rows):
-        log.warning("broadcast side exceeds %d rows; using a sort-merge join",
-                    limits.broadcast_rows)
-        effective = "merge"
-    if strategy == "shuffle_replicate_nl" and not within(limits.nested_loop_rows):
-        log.warning("nested-loop side exceeds %d rows; using a sort-merge join",
-                    limits.nested_loop_rows)
-        effective = "merge"
-    hinted = right if effective == "none" else right.hint(effective)
-    return left.join(hinted, on, how)
-
-
-def _zero_normalized(c: Column, dtype: str) -> Column:
-    """-0.0 as 0.0, so that equal floating-point keys hash alike."""
-    return F.when(c == 0, F.lit(0.0)).otherwise(c) if dtype in ("double", "float") else c
-
-
-# Left rows of one key above which the key is split over several tasks.
-HOT_KEY_ROWS = 1_000_000
-# Most hot keys that are split; any further keys join unsplit, still exactly.
-MAX_HOT_KEYS = 100_000
-
-
-def hot_key_buckets(hashed_left: DataFrame, hot_rows: int, max_buckets: int,
-                    max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """(_key_hash, _buckets) for the key hashes with more than `hot_rows`
-    left rows: the number of tasks its rows are spread over, one per
-    `hot_rows` rows and at most `max_buckets`.
-
-    The count per key hash combines on the map side, so a key holding a
-    third of all rows reaches the shuffle as one row per task.  At most
-    `max_keys` hashes are returned, the ones with the most rows (ties to the
-    lower hash), so every evaluation gives the same table.
-    """
-    counts = hashed_left.groupBy("_key_hash").agg(F.count(F.lit(1)).alias("_rows"))
-    buckets = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_buckets))
-    hottest = counts.where(F.col("_rows") > hot_rows) \
-        .orderBy(F.col("_rows").desc(), F.col("_key_hash").asc()).limit(max_keys)
-    return hottest.select("_key_hash", buckets.cast("long").alias("_buckets"))
-
-
-def salted_repartition_join(left: DataFrame, right: DataFrame, keys: list[str],
-                            num_partitions: int, hot_rows: int = HOT_KEY_ROWS,
-                            how: str = "inner") -> DataFrame:
-    """Co-partition both sides by the join key, then pair rows per key.
-
-    Both inputs are hash-partitioned into `num_partitions` by a 64-bit hash
-    of the key and a salt, and the join pairs rows of equal hash and salt
-    whose keys are also exactly equal, so the partitioning is reused and
-    each side is shuffled once for the join.  (Partitioning by
-    floating-point key columns themselves would not be reused: the join
-    partitions by a normalised form of such keys and would shuffle both
-    sides a second time.)
-
-    A key with more than `hot_rows` left rows is hot.  Its left rows are
-    spread over several salts by a hash of the whole row (stable when a
-    task is retried), one salt per `hot_rows` rows and at most
-    `num_partitions`, and its right rows are copied to each of them; every
-    other key keeps the single salt 0, so its right rows are not copied.
-    The hot keys are found exactly, by a count per key hash over the left
-    key columns; the table of the hottest `MAX_HOT_KEYS` of them is copied
-    to every task.  Keys are compared with
-    their own types, and null keys never match.  Output columns: the keys,
-    then the other left columns, then the other right columns.
-    """
-    if how != "inner":
-        raise ValueError("the co-partitioned join pairs matching rows only (how='inner')")
-    if hot_rows < 1:
-        raise ValueError("hot_rows must be at least 1")
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    ltypes, rtypes = dict(left.dtypes), dict(right.dtypes)
-
-    def hashed(df: DataFrame, types: dict) -> DataFrame:
-        # Null keys never match; dropping them first keeps them from all
-        # hashing into one partition.
-        return df.where(not_null).withColumn(
-            "_key_hash", F.xxhash64(*[_zero_normalized(F.col(k), types[k]) for k in keys]))
-
-    l, r = hashed(left, ltypes), hashed(right, rtypes)
-    hot = hot_key_buckets(l.select("_key_hash"), hot_rows, num_partitions)
-    buckets = F.coalesce(F.col("_buckets"), F.lit(1).cast("long"))
-    l = join_with_strategy(l, hot, "_key_hash", "broadcast", how="left",
-                           right_rows_at_most=MAX_HOT_KEYS).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), buckets)).drop("_buckets")
-    r = join_with_strategy(r, hot, "_key_hash", "broadcast", how="left",
-                           right_rows_at_most=MAX_HOT_KEYS).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).drop("_buckets")
-    part_keys = ["_key_hash", "_salt"]
-    l = l.repartition(num_partitions, *part_keys).alias("_l")
-    r = r.repartition(num_partitions, *part_keys).alias("_r")
-    same_partition = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in part_keys]
-    # The key comparison stays a condition on each candidate pair instead of
-    # a partitioning key of the join.
-    same_key = [F.coalesce(F.col(f"_l.{k}") == F.col(f"_r.{k}"), F.lit(False)) for k in keys]
-    joined = l.join(r.hint("merge"), reduce(lambda a, b: a & b, same_partition + same_key), how)
-    rest_left = [c for c in left.columns if c not in keys]
-    rest_right = [c for c in right.columns if c not in keys]
-    return joined.select(*[F.col(f"_l.{k}").alias(k) for k in keys],
-                         *[F.col(f"_l.{c}") for c in rest_left],
-                         *[F.col(f"_r.{c}") for c in rest_right])
+    if check_strategy(strategy) in COPYING and copied_rows_at_most is not None:
+        rows = right.count()
+        if rows > copied_rows_at_most:
+            raise ValueError(f"{strategy} would copy {rows} rows to every task; "
+                             f"the caller allows {copied_rows_at_most}")
+    return left.join(right if strategy == "none" else right.hint(strategy), on, how)

@@ -64,7 +64,7 @@ def busiest_months_of_curated(curated: DataFrame, n: int = 3,
 def busiest_months_from_curated(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Curate the extracts into the year-partitioned table, then answer the
     busiest months from that table."""
-    return busiest_months_of_curated(write_curated_incidents(spark, data_dir), n)
+    return busiest_months_of_curated(write_curated_incidents(spark, data_dir, "curated_for_busiest_months"), n)
 
 
 # The same question as one SQL statement over a view of the incidents.

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from blotter.functions.text import decode_descent, first_zip, money_to_number
 from blotter.operators.aggregates import count_by
 from blotter.operators.filters import filter_not_null, filter_year_text, year_text_hint
-from blotter.operators.joins import STRATEGIES, check_strategy, join_with_strategy
+from blotter.operators.joins import join_with_strategy
 from blotter.operators.ranking import top_k
 from blotter.functions.dates import date_from_us_text
 from blotter.plans.ingest import write_curated_incidents
 from blotter.schemas import INCOME_YEARS
-from blotter.tables import load_geocodes, load_incidents, load_income, shared_dir, union_all
+from blotter.tables import load_geocodes, load_incidents, load_income, union_all
 
 EXTREMES = ("richest", "poorest")
 
@@ -65,23 +65,19 @@ def label_counts(counts: DataFrame, count_col: str = "incidents") -> DataFrame:
         .select("descent", F.col("incidents").cast("long").alias("incidents"))
 
 
-def coordinates_in(zips: DataFrame, picked: DataFrame, strategy: str = "none",
-                   picked_rows: int | None = None) -> DataFrame:
+def coordinates_in(zips: DataFrame, picked: DataFrame, strategy: str = "none") -> DataFrame:
     """The (lat, lon) of every row of `zips` (lat, lon, zip) whose ZIP is picked."""
-    return join_with_strategy(zips, picked, "zip", strategy,
-                              right_rows_at_most=picked_rows).select("lat", "lon")
+    return join_with_strategy(zips, picked, "zip", strategy).select("lat", "lon")
 
 
-def picked_coordinates(geocodes: DataFrame, picked: DataFrame, strategy: str = "none",
-                       picked_rows: int | None = None) -> DataFrame:
+def picked_coordinates(geocodes: DataFrame, picked: DataFrame, strategy: str = "none") -> DataFrame:
     """The (lat, lon) of every geocode row whose first ZIP is picked."""
-    return coordinates_in(geocoded_zips(geocodes), picked, strategy, picked_rows)
+    return coordinates_in(geocoded_zips(geocodes), picked, strategy)
 
 
 def descent_codes_in_zips(facts: DataFrame, zips: DataFrame, picked: DataFrame,
                           join1: str = "none", join2: str = "none",
-                          weight: str | None = None, picked_rows: int | None = None,
-                          coordinate_rows: int | None = None) -> DataFrame:
+                          weight: str | None = None) -> DataFrame:
     """Count `facts` (lat, lon, vict_descent[, weight]) located in the picked
     ZIPs, per descent code: (vict_descent, incidents).
 
@@ -90,12 +86,9 @@ def descent_codes_in_zips(facts: DataFrame, zips: DataFrame, picked: DataFrame,
     coordinates; each join uses its named strategy.  Every pair of a fact
     and an equal coordinate counts, so a coordinate listed twice counts
     twice.  With `weight`, each fact row stands for that many incidents.
-    `picked_rows` and `coordinate_rows` are known bounds on the two small
-    sides, which spare the size checks of the copying strategies.
     """
-    coords = coordinates_in(zips, picked, join2, picked_rows)
-    located = join_with_strategy(facts, coords, ["lat", "lon"], join1,
-                                 right_rows_at_most=coordinate_rows)
+    coords = coordinates_in(zips, picked, join2)
+    located = join_with_strategy(facts, coords, ["lat", "lon"], join1)
     if weight is None:
         return count_by(located, "vict_descent")
     return located.groupBy("vict_descent").agg(F.sum(weight).alias("incidents"))
@@ -103,11 +96,10 @@ def descent_codes_in_zips(facts: DataFrame, zips: DataFrame, picked: DataFrame,
 
 def descent_in_zips(facts: DataFrame, geocodes: DataFrame, picked: DataFrame,
                     join1: str = "none", join2: str = "none",
-                    weight: str | None = None, picked_rows: int | None = None,
-                    coordinate_rows: int | None = None) -> DataFrame:
+                    weight: str | None = None) -> DataFrame:
     """`descent_codes_in_zips` with the codes labelled: (descent, incidents)."""
     return label_counts(descent_codes_in_zips(facts, geocoded_zips(geocodes), picked, join1,
-                                              join2, weight, picked_rows, coordinate_rows))
+                                              join2, weight))
 
 
 def descent_in_extreme_zips(spark: SparkSession, data_dir: str, extreme: str,
@@ -116,7 +108,7 @@ def descent_in_extreme_zips(spark: SparkSession, data_dir: str, extreme: str,
     picked = pick_zips(load_income(spark, data_dir, income_year), k, extreme)
     facts = incidents_of_year(load_incidents(spark, data_dir), year)
     return descent_in_zips(facts, load_geocodes(spark, data_dir), picked,
-                           join1, join2, picked_rows=k).orderBy(*result_order())
+                           join1, join2).orderBy(*result_order())
 
 
 def descent_in_richest_zips(spark: SparkSession, data_dir: str, year: int = 2015,
@@ -131,49 +123,6 @@ def descent_in_poorest_zips(spark: SparkSession, data_dir: str, year: int = 2015
     return descent_in_extreme_zips(spark, data_dir, "poorest", year, k)
 
 
-def descent_by_join_strategy(spark: SparkSession, data_dir: str, year: int = 2015,
-                             k: int = 3, income_year: int = 2015,
-                             strategies: tuple[str, ...] = STRATEGIES) -> DataFrame:
-    """Both extremes under every pair of join strategies, as one table.
-
-    The incidents of the year are counted per (lat, lon, descent) and that
-    much smaller table is checkpointed once to the shared folder, as are the
-    picked ZIPs of each extreme, so the runs do not each rescan the incident
-    table or re-rank the income list.
-    """
-    for s in strategies:
-        check_strategy(s)
-    facts = incidents_of_year(load_incidents(spark, data_dir), year) \
-        .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
-    shared_dir(spark)
-    facts = facts.checkpoint(eager=True)
-    # One projection of the geocodes serves every run, so the runs differ
-    # only in their joins.
-    zips = geocoded_zips(load_geocodes(spark, data_dir))
-    income = load_income(spark, data_dir, income_year)
-    runs = []
-    for extreme in EXTREMES:
-        # The k picked ZIPs are written once; the runs differ only in how
-        # they join, not in what they pick.
-        picked = pick_zips(income, k, extreme).checkpoint(eager=True)
-        # The coordinates of the picked ZIPs are counted once; every run
-        # that copies them reuses the count.
-        coordinate_rows = coordinates_in(zips, picked, picked_rows=k).count()
-        for j1 in strategies:
-            for j2 in strategies:
-                counted = descent_codes_in_zips(facts, zips, picked, j1, j2, weight="n",
-                                                picked_rows=k, coordinate_rows=coordinate_rows)
-                runs.append(counted.select(F.lit(j1).alias("join1"), F.lit(j2).alias("join2"),
-                                           F.lit(extreme).alias("extreme"), "vict_descent",
-                                           "incidents"))
-    # The codes are labelled once, over the union of all runs' counts (at
-    # most one row per run and code), not once per run.
-    labelled = union_all(runs).select("join1", "join2", "extreme",
-                                      decode_descent("vict_descent").alias("descent"), "incidents")
-    return labelled.groupBy("join1", "join2", "extreme", "descent") \
-        .agg(F.sum("incidents").cast("long").alias("incidents"))
-
-
 def extreme_zips_by_year(income_by_year: DataFrame, k: int = 3) -> DataFrame:
     """The k richest and k poorest ZIPs of every year, as (year, extreme, zip).
 
@@ -210,14 +159,12 @@ def descent_by_census_year(spark: SparkSession, data_dir: str, k: int = 3,
     (at most 2k rows per year), the geocodes are cut down to their
     coordinates, and the incident table is scanned once: reduced to counts
     per (year, lat, lon, descent) on the map side, then joined on
-    (year, lat, lon) to those coordinates, which are copied to every task
-    after their size is checked.
+    (year, lat, lon) to those coordinates.
     """
     tagged = union_all([load_income(spark, data_dir, y).select(
         F.lit(int(y)).alias("year"), "zip_code", "estimated_median_income") for y in years])
     picked = extreme_zips_by_year(tagged, k)
-    coords = join_with_strategy(geocoded_zips(load_geocodes(spark, data_dir)), picked, "zip",
-                                "broadcast", right_rows_at_most=2 * k * len(years)) \
+    coords = join_with_strategy(geocoded_zips(load_geocodes(spark, data_dir)), picked, "zip") \
         .select("year", "extreme", "lat", "lon")
     occurred = F.year(date_from_us_text("date_occ"))
     # The substring prefilter drops the other years' rows before any parse.
@@ -226,7 +173,7 @@ def descent_by_census_year(spark: SparkSession, data_dir: str, k: int = 3,
         occurred.alias("year"), "lat", "lon", "vict_descent"), "vict_descent")
     facts = facts.where(F.col("year").isin([int(y) for y in years])) \
         .groupBy("year", "lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
-    located = join_with_strategy(facts, coords, ["year", "lat", "lon"], "broadcast")
+    located = join_with_strategy(facts, coords, ["year", "lat", "lon"])
     labelled = located.select("year", "extreme", decode_descent("vict_descent").alias("descent"),
                               "n")
     return labelled.groupBy("year", "extreme", "descent") \
@@ -242,8 +189,7 @@ def descent_of_curated(curated: DataFrame, geocodes: DataFrame, income: DataFram
 
     The year is a partition filter, so only that year's folder is read and
     no date text is parsed.  The picked ZIPs of both extremes are tagged
-    and cut down to their coordinates as one small table (copied to every
-    task after its size check), so the incidents of the year are counted
+    and cut down to their coordinates as one small table, so the incidents of the year are counted
     per (lat, lon, descent) on the map side and joined once for both
     extremes.
     """
@@ -252,9 +198,8 @@ def descent_of_curated(curated: DataFrame, geocodes: DataFrame, income: DataFram
         .groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
     picked = union_all([pick_zips(income, k, e).select(F.lit(e).alias("extreme"), "zip")
                         for e in EXTREMES])
-    coords = join_with_strategy(geocoded_zips(geocodes), picked, "zip", "broadcast",
-                                right_rows_at_most=2 * k).select("extreme", "lat", "lon")
-    located = join_with_strategy(facts, coords, ["lat", "lon"], "broadcast")
+    coords = join_with_strategy(geocoded_zips(geocodes), picked, "zip").select("extreme", "lat", "lon")
+    located = join_with_strategy(facts, coords, ["lat", "lon"])
     labelled = located.select("extreme", decode_descent("vict_descent").alias("descent"), "n")
     return labelled.groupBy("extreme", "descent") \
         .agg(F.sum("n").cast("long").alias("incidents")) \
@@ -267,7 +212,7 @@ def descent_from_curated(spark: SparkSession, data_dir: str, year: int = 2015,
     """Curate the extracts into the year-partitioned table, then count
     victim descent of `year` in the k richest and k poorest ZIPs of the
     2015 income list from it."""
-    curated = write_curated_incidents(spark, data_dir)
+    curated = write_curated_incidents(spark, data_dir, "curated_for_descent")
     return descent_of_curated(curated, load_geocodes(spark, data_dir),
                               load_income(spark, data_dir, 2015), year, k)
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import first_zip
-from blotter.operators.joins import HOT_KEY_ROWS, join_with_strategy, \
-    salted_repartition_join
+from blotter.operators.joins import join_with_strategy
 from blotter.plans import sql_checks as q
 from blotter.plans.stations import attach_station
 from blotter.schemas import INCIDENT_COLUMNS
@@ -23,10 +22,14 @@ from blotter.tables import load_geocodes, load_incidents, load_stations
 COORDINATES = ["lat", "lon"]
 
 
+# Geocode and station rows that a join by name may copy to every task.
+COPIED_GEOCODES, COPIED_STATIONS = 5_000_000, 1_000
+
+
 def attach_zipcode(incidents: DataFrame, geocodes: DataFrame, strategy: str = "none") -> DataFrame:
     """Incidents with the raw zipcode of every geocode row at their coordinates."""
     return join_with_strategy(incidents, geocodes.select("lat", "lon", "zipcode"),
-                              COORDINATES, strategy)
+                              COORDINATES, strategy, copied_rows_at_most=COPIED_GEOCODES)
 
 
 def incidents_with_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +78,10 @@ def zipcode_join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return zipcode_join(spark, data_dir, "shuffle_hash")
 
 
-def zipcode_join_repartitioned(spark: SparkSession, data_dir: str,
-                               num_partitions: int | None = None,
-                               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The coordinate join with both sides hash-partitioned by (lat, lon)
-    into `num_partitions` first; a coordinate with more than `hot_rows`
-    incidents is spread over several tasks."""
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incidents = load_incidents(spark, data_dir).select("dr_no", "lat", "lon")
-    geocodes = load_geocodes(spark, data_dir).select("lat", "lon", "zipcode")
-    return salted_repartition_join(incidents, geocodes, COORDINATES, n, hot_rows) \
-        .select("dr_no", "lat", "lon", "zipcode")
+def zipcode_join_repartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinate join with both sides partitioned by (lat, lon) first and
+    rows paired per partition; Spark splits the partitions of hot coordinates."""
+    return zipcode_join(spark, data_dir, "merge")
 
 
 ZIPCODE_JOIN_SQL = f"""
@@ -110,10 +106,10 @@ SELECT i.dr_no, i.area, s.division, s.x, s.y FROM incidents i JOIN police_statio
 
 
 def station_join_nested_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station join with every pair of rows tested; the station table is
-    counted first and must be tiny."""
+    """The station join with every pair of rows tested; a station table that is
+    not tiny is an error."""
     joined = attach_station(load_incidents(spark, data_dir).select("dr_no", "area"),
-                            load_stations(spark, data_dir), "shuffle_replicate_nl")
+                            load_stations(spark, data_dir), "shuffle_replicate_nl", COPIED_STATIONS)
     return joined.select("dr_no", "area", "division")
 
 

@@ -29,9 +29,10 @@ from blotter.sources.storage import merge_into_versioned
 from blotter.tables import (
     EARLY_EXTRACT,
     RECENT_EXTRACT,
-    fresh_dir,
+    job_dir,
     load_income_years,
     read_extract,
+    union_all,
 )
 
 MERGED_INCIDENTS = "crime_data"
@@ -65,7 +66,7 @@ def ingest_incidents_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 
 def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_incidents_to(spark, data_dir, fresh_dir(spark, "ingest_incidents"))
+    return ingest_incidents_to(spark, data_dir, job_dir(spark, "ingest_incidents", data_dir))
 
 
 def tagged_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,23 @@ def ingest_income_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 def ingest_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each yearly income list with its year, merge and store them."""
-    return ingest_income_to(spark, data_dir, fresh_dir(spark, "ingest_income"))
+    return ingest_income_to(spark, data_dir, job_dir(spark, "ingest_income", data_dir))
+
+
+def ingest_csv_downloads(spark: SparkSession, extract_csvs: list[str], income_csvs: dict[int, str],
+                         out_dir: str) -> DataFrame:
+    """Merge incident extracts and yearly income lists (by census year) from CSV
+    files as downloaded, and store both as CSV and Parquet under `out_dir`.
+
+    Columns are taken by position under their declared names and types, so
+    any header spelling will do.  Returns the merged incidents.
+    """
+    incidents = union_all([read_csv(spark, path, INCIDENT_SCHEMA) for path in extract_csvs])
+    income = union_tagged([(year, read_csv(spark, path, INCOME_SCHEMA))
+                           for year, path in sorted(income_csvs.items())], "year", "int")
+    store_csv_and_parquet(income, out_dir, MERGED_INCOME)
+    _, parquet_path = store_csv_and_parquet(incidents, out_dir, MERGED_INCIDENTS)
+    return read_parquet(spark, parquet_path, INCIDENT_SCHEMA)
 
 
 def normalize_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +133,11 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, CURATED_SCHEMA)
 
 
-def write_curated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_curated_incidents(spark: SparkSession, data_dir: str,
+                            job: str = "curated_incidents") -> DataFrame:
+    """Curate both extracts into the folder of `job`, replacing its earlier table."""
     return write_curated(normalize(merge_extracts(spark, data_dir)),
-                         f"{fresh_dir(spark, 'curated')}/incidents")
+                         f"{job_dir(spark, job, data_dir)}/incidents")
 
 
 # Names of the checked columns, in sorted order.
@@ -150,7 +169,7 @@ def quarantine_to(incidents: DataFrame, curated_path: str, quarantine_path: str)
 
 
 def quarantine_invalid_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "quarantine")
+    out = job_dir(spark, "quarantine", data_dir)
     return quarantine_to(merge_extracts(spark, data_dir), f"{out}/curated", f"{out}/quarantine")
 
 
@@ -159,8 +178,8 @@ def current_versions(*extracts: DataFrame, key: str = "dr_no") -> DataFrame:
 
     Extracts are given oldest first.  Rows of one extract sharing a key are
     copies, so any of them may stand for the key.  The choice is an
-    aggregate with map-side partial results, so a key repeated in a third
-    of all rows still reaches the shuffle as one row per task.
+    aggregate with partial results per task, for which Spark sorts whole rows
+    before and after the shuffle.
     """
     ranked = union_positional(*[e.withColumn("_priority", F.lit(i))
                                 for i, e in enumerate(extracts)])
@@ -180,8 +199,11 @@ def upsert_to(spark: SparkSession, data_dir: str, table_dir: str,
 
 
 def upsert_incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per report number after merging both extracts."""
-    return upsert_to(spark, data_dir, f"{fresh_dir(spark, 'upsert')}/incidents")
+    """One current version per report number: the early extract is stored, then
+    the recent one is merged into it and replaces re-issued reports."""
+    table = f"{job_dir(spark, 'current_incidents', data_dir)}/incidents"
+    upsert_to(spark, data_dir, table, (EARLY_EXTRACT,))
+    return upsert_to(spark, data_dir, table, (RECENT_EXTRACT,))
 
 
 def read_merged_csv(spark: SparkSession, csv_path: str) -> DataFrame:

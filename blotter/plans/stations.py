@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import date_from_us_text
 from blotter.functions.geodesic import geodesic_km
 from blotter.operators.filters import filter_between, filter_null_island
-from blotter.operators.joins import CopyLimits, DEFAULT_LIMITS, HOT_KEY_ROWS, \
-    join_with_strategy, salted_repartition_join
+from blotter.operators.joins import join_with_strategy
 from blotter.plans import sql_checks as q
 from blotter.schemas import INCIDENT_SCHEMA, STATION_SCHEMA
 from blotter.sources.readers import parse_csv_column, read_text_lines
@@ -41,8 +40,8 @@ def canonical_stations(stations: DataFrame) -> DataFrame:
         F.col("location").alias("address"), F.col("prec").alias("precinct"))
 
 
-def attach_station(incidents: DataFrame, stations: DataFrame, strategy: str = "broadcast",
-                   limits: CopyLimits = DEFAULT_LIMITS) -> DataFrame:
+def attach_station(incidents: DataFrame, stations: DataFrame, strategy: str = "none",
+                   copied_rows_at_most: int | None = None) -> DataFrame:
     """Each incident with its responsible station (area = prec), inner join.
 
     The station columns are renamed so that they cannot clash with the
@@ -51,7 +50,7 @@ def attach_station(incidents: DataFrame, stations: DataFrame, strategy: str = "b
     side = stations.select("prec", "division", F.col("y").alias("station_lat"),
                            F.col("x").alias("station_lon"))
     joined = join_with_strategy(incidents, side, incidents["area"] == side["prec"],
-                                strategy, limits=limits)
+                                strategy, copied_rows_at_most=copied_rows_at_most)
     return joined.drop("prec")
 
 
@@ -96,18 +95,18 @@ def firearm_locations(incidents: DataFrame, **keys: Column) -> DataFrame:
 
 def distance_report(located: DataFrame, *keys: str) -> DataFrame:
     """Per division (and `keys`): the incident-weighted mean distance and
-    the count."""
+    the count.  Incidents without a distance count, but not in the mean."""
     per_location = located.select(
         "division", *keys, "n",
         geodesic_km("lat", "lon", "station_lat", "station_lon").alias("km"))
     return per_location.groupBy("division", *keys).agg(
-        (F.sum(F.col("km") * F.col("n")) / F.sum("n")).alias("average_distance_km"),
+        (F.sum(F.col("km") * F.col("n")) / F.sum(F.when(F.col("km").isNotNull(), F.col("n")))).alias("average_distance_km"),
         F.sum("n").alias("incidents"),
     )
 
 
 def firearm_distance_of(incidents: DataFrame, stations: DataFrame,
-                        strategy: str = "broadcast") -> DataFrame:
+                        strategy: str = "none") -> DataFrame:
     located = attach_station(firearm_locations(incidents), stations, strategy)
     return distance_report(located).orderBy(*result_order())
 
@@ -133,27 +132,18 @@ def firearm_distance_by_division_and_year(spark: SparkSession, data_dir: str) ->
 
 
 def firearm_distance_from_lines(spark: SparkSession, incidents_csv: str, stations_csv: str,
-                                join_method: str, num_partitions: int | None = None,
-                                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                                join_method: str) -> DataFrame:
     """The firearm report from raw CSV text lines with a chosen join method.
 
-    'broadcast' copies the checked-small station table to every task;
-    'repartition' hash-partitions both sides by the integer key and pairs
-    rows per partition, spreading an area with more than `hot_rows` firearm
-    locations over several tasks.
+    'broadcast' copies the station table to every task; 'repartition'
+    partitions both sides by area and pairs rows per partition.
     """
     if join_method not in JOIN_METHODS:
         raise ValueError(f"unknown join method {join_method!r}; expected one of {JOIN_METHODS}")
     incidents = parse_csv_column(read_text_lines(spark, incidents_csv), INCIDENT_SCHEMA)
     stations = parse_csv_column(read_text_lines(spark, stations_csv), STATION_SCHEMA)
-    located = firearm_locations(incidents)
-    if join_method == "broadcast":
-        joined = attach_station(located, stations, "broadcast")
-    else:
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        side = stations.select(F.col("prec").alias("area"), "division",
-                               F.col("y").alias("station_lat"), F.col("x").alias("station_lon"))
-        joined = salted_repartition_join(located, side, ["area"], n, hot_rows)
+    joined = attach_station(firearm_locations(incidents), stations,
+                            "broadcast" if join_method == "broadcast" else "merge")
     return distance_report(joined).orderBy(*result_order()) \
         .select(F.lit(join_method).alias("join_method"), "*")
 

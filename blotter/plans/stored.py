@@ -7,13 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.text import text_to_number
 from blotter.plans import sql_checks as q
 from blotter.plans.busiest_months import busiest_months_of
 from blotter.plans.ingest import read_merged_csv
 from blotter.schemas import INCIDENT_SCHEMA
 from blotter.sources.readers import read_csv, read_parquet
 from blotter.sources.writers import write_csv, write_parquet
-from blotter.tables import EARLY_EXTRACT, fresh_dir, load_incidents, read_extract
+from blotter.tables import EARLY_EXTRACT, job_dir, load_incidents, read_extract
 
 
 def busiest_months_from_csv_folder(spark: SparkSession, csv_path: str, n: int = 3) -> DataFrame:
@@ -39,7 +40,7 @@ def incident_numbers(text: DataFrame) -> DataFrame:
     Text in the usual decimal form becomes that number; empty, null or other
     text becomes null instead of failing the job.
     """
-    return text.select(*[F.col(c).try_cast(t).alias(c) for c, t in NUMERIC_COLUMNS])
+    return text.select(*[text_to_number(c, t).alias(c) for c, t in NUMERIC_COLUMNS])
 
 
 def extracts_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
 
 def early_extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the early extract as a CSV folder and return it read back."""
-    path = f"{fresh_dir(spark, 'early_csv')}/{EARLY_EXTRACT}.csv"
+    path = f"{job_dir(spark, 'early_csv', data_dir)}/{EARLY_EXTRACT}.csv"
     return csv_round_trip(read_extract(spark, data_dir, EARLY_EXTRACT), path)
 
 
@@ -69,7 +70,7 @@ def incidents_parquet_round_trip(spark: SparkSession, data_dir: str,
                                  partition_by: list[str] | None = None) -> DataFrame:
     """Write all incidents as Parquet, partitioned by area, and read them
     back with the declared column order and types."""
-    path = f"{fresh_dir(spark, 'incidents_parquet')}/incidents.parquet"
+    path = f"{job_dir(spark, 'incidents_parquet', data_dir)}/incidents.parquet"
     write_parquet(load_incidents(spark, data_dir), path,
                   partition_by=["area"] if partition_by is None else partition_by)
     return read_parquet(spark, path, INCIDENT_SCHEMA).select(*INCIDENT_SCHEMA.fieldNames())

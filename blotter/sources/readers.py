@@ -14,6 +14,10 @@ FORMATS = ("csv", "parquet", "json", "orc", "text")
 # quotes around fields that need them and doubled quotes inside.
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 
+# An empty field is null and "" is empty text.  Spark reads both as null if its
+# null text is empty, so that is set to a character that no field consists of.
+READ_EMPTY_TEXT = {"nullValue": "\0"}
+
 
 def format_of(filename: str) -> str:
     """The format named by the text after the last dot of `filename`."""
@@ -34,7 +38,7 @@ def read_by_extension(spark: SparkSession, filename: str, base_dir: str,
     """
     fmt = format_of(filename)
     path = f"{base_dir.rstrip('/')}/{filename}"
-    defaults = dict(CSV_OPTIONS) if fmt == "csv" else {}
+    defaults = {**CSV_OPTIONS, **READ_EMPTY_TEXT} if fmt == "csv" else {}
     if fmt == "csv" and schema is None:
         defaults["inferSchema"] = "true"
     reader = spark.read.format(fmt).options(**{**defaults, **options})
@@ -52,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     inferred (one extra pass over the data) or, with `infer_schema=False`,
     every column is text.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    reader = spark.read.options(**{**CSV_OPTIONS, **READ_EMPTY_TEXT, **options})
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -69,17 +73,13 @@ def read_text_lines(spark: SparkSession, path: str, header: str | None = None) -
     """Raw lines of text files in a string column `value`, header lines dropped.
 
     Every part file of a CSV folder starts with the same header line.  The
-    header is the first line of the first file in name order unless given;
-    every line equal to it is dropped, wherever it occurs.  Lines are kept
-    exactly, untrimmed.  Finding the header lists the files and reads one
-    line of one file, not the table.
+    header is the first line of any file that has one unless given; every line
+    equal to it is dropped, wherever it occurs.  Lines are kept exactly,
+    untrimmed.  Finding the header reads one line, not the table.
     """
     lines = spark.read.text(path)
     if header is None:
-        files = sorted(lines.inputFiles())
-        if not files:
-            return lines
-        first = spark.read.text(files[0]).first()
+        first = lines.first()
         if first is None:
             return lines
         header = first["value"]
@@ -94,7 +94,7 @@ def parse_csv_column(df: DataFrame, schema: StructType, column: str = "value",
     stand for one quote.  An empty field, or text that is not a number in a
     numeric column, gives null rather than an error.
     """
-    opts = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", **options}
+    opts = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", **READ_EMPTY_TEXT, **options}
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parsed = F.from_csv(F.col(column), ddl, opts)
     return df.select(parsed.alias("_row")).select("_row.*")

@@ -23,29 +23,28 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]]:
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     fs, hpath = _fs_and_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            full = f"{table_dir.rstrip('/')}/{name}"
-            committed = bool(fs.exists(status.getPath().suffix(f"/{COMMIT_MARKER}")))
-            found.append((int(name[1:]), full, committed))
-    return sorted(found)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted((int(n[1:]), f"{table_dir.rstrip('/')}/{n}") for n in names
+                  if n.startswith(VERSION_PREFIX) and n[1:].isdigit())
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed snapshot, or None for a new table."""
-    committed = [path for _, path, ok in _versions(spark, table_dir) if ok]
-    return committed[-1] if committed else None
+    for _, path in reversed(_versions(spark, table_dir)):
+        fs, marker = _fs_and_path(spark, f"{path}/{COMMIT_MARKER}")
+        if fs.exists(marker):
+            return path
+    return None
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def next_version_path(spark: SparkSession, table_dir: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.incidents import with_year_month
 from blotter.schemas import INCIDENT_SCHEMA
-from blotter.sources.storage import merge_into_versioned, read_latest
+from blotter.sources.storage import delete_folder, merge_into_versioned, read_latest
 from blotter.tables import fresh_dir
 
 # Files per micro-batch for the jobs that drain a landing folder: large
@@ -36,6 +36,10 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
+# Snapshots of this run that stay, for readers that began before the newest.
+KEPT_SNAPSHOTS = 3
+
+
 def extract_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
                    file_format: str = "parquet") -> DataFrame:
     """Incident rows of the files under `source` (a folder or glob), as a stream."""
@@ -78,9 +82,15 @@ def start_monthly_counts(spark: SparkSession, source: str, table_dir: str,
     does not coalesce it, so the session's setting, sized for batch jobs,
     is replaced by `state_partitions` while the query starts.
     """
+    written: list[str] = []
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_versioned(batch.sparkSession, table_dir, batch, ["year", "month"],
-                             MONTHLY_SCHEMA)
+        batch.persist()  # the merge reads it twice
+        written.append(merge_into_versioned(batch.sparkSession, table_dir, batch,
+                                            ["year", "month"], MONTHLY_SCHEMA))
+        batch.unpersist()
+        if len(written) > KEPT_SNAPSHOTS:
+            delete_folder(batch.sparkSession, written.pop(0))
 
     writer = (monthly_counts_stream(extract_stream(spark, source, files_per_batch))
               .writeStream.outputMode("update").foreachBatch(merge_batch)

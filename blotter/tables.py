@@ -7,6 +7,7 @@ and pushes its filters into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from functools import reduce
@@ -106,3 +107,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of `job` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of one job over one data folder inside the shared folder.
+
+    It is the same in every run, so a rerun replaces its earlier output.
+    """
+    source = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{job}/{source}"

@@ -1,7 +1,6 @@
 """Relational operators on hand-built rows: join strategies and their plans,
 ranking, top-k, unions, aggregates and filters."""
 
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +15,7 @@ from blotter.operators.filters import (
     filter_year_text,
     year_text_hint,
 )
-from blotter.operators.joins import STRATEGIES, CopyLimits, at_most_rows, join_with_strategy, \
-    hot_key_buckets, salted_repartition_join
+from blotter.operators.joins import STRATEGIES, join_with_strategy
 from blotter.operators.ranking import dense_rank_within, top_k, top_n_per_group
 from blotter.operators.sets import union_positional, union_tagged
 
@@ -84,67 +82,24 @@ def test_unknown_strategy_is_rejected(spark):
         join_with_strategy(facts, places, ["lat", "lon"], "hash")
 
 
-def test_copying_a_large_side_falls_back_to_a_shuffled_join(spark):
+def test_copying_more_rows_than_allowed_is_an_error(spark):
     facts, places = facts_and_places(spark)
-    small = CopyLimits(broadcast_rows=2, nested_loop_rows=2)
     for strategy in ("broadcast", "shuffle_replicate_nl"):
-        joined = join_with_strategy(facts, places, ["lat", "lon"], strategy, limits=small)
-        assert "SortMergeJoin" in physical_plan(joined)
-        assert rows(joined, "id", "zipcode") == expected_pairs()
-
-
-def test_row_bound_check(spark):
-    df = spark.range(10)
-    assert at_most_rows(df, 10)
-    assert not at_most_rows(df, 9)
-
-
-@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
-@pytest.mark.parametrize("partitions", [1, 4, 7])
-def test_repartition_join_equals_the_plain_join(spark, hot_rows, partitions):
-    facts, places = facts_and_places(spark)
-    joined = salted_repartition_join(facts, places, ["lat", "lon"], partitions, hot_rows)
-    assert joined.columns == ["lat", "lon", "id", "zipcode"]
+        with pytest.raises(ValueError, match=f"copy {places.count()} rows"):
+            join_with_strategy(facts, places, ["lat", "lon"], strategy, copied_rows_at_most=2)
+    joined = join_with_strategy(facts, places, ["lat", "lon"], "merge", copied_rows_at_most=2)
     assert rows(joined, "id", "zipcode") == expected_pairs()
-    plan = physical_plan(joined)
-    # Each side is shuffled once for the join, by key hash and salt, and
-    # the sort-merge join reuses that partitioning.
-    assert len(re.findall(r"hashpartitioning\(_key_hash#\d+L, _salt#", plan)) == 2, plan
-    assert "SortMergeJoin [_key_hash" in plan
 
 
-def partition_sizes(df):
-    # Keep the partitions apart; coalescing would merge this small input.
-    df.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.mark.parametrize("partitions", ["1", "4", "7"])
+def test_partitioned_join_gives_the_same_rows_at_any_partition_count(spark, partitions):
+    facts, places = facts_and_places(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        return [r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        assert rows(join_with_strategy(facts, places, ["lat", "lon"], "merge"), "id", "zipcode") == expected_pairs()
     finally:
-        df.sparkSession.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def test_repartition_join_spreads_a_hot_key(spark):
-    hot = spark.range(4000).select(F.lit(7).alias("k"), F.col("id"))
-    cold = spark.range(30).select((F.col("id") + 100).cast("int").alias("k"), F.col("id"))
-    side = spark.createDataFrame([(7, "x")] + [(100 + i, f"c{i}") for i in range(30)],
-                                 "k int, v string")
-    joined = salted_repartition_join(hot.union(cold), side, ["k"], 8, hot_rows=1000)
-    assert joined.count() == 4030
-    assert sorted(rows(joined, "k", "id", "v")) == sorted(
-        [(7, i, "x") for i in range(4000)] + [(100 + i, i, f"c{i}") for i in range(30)])
-    # 4000 rows over 1000 per task: four salts, so no task holds the key whole.
-    sizes = partition_sizes(joined.where(F.col("k") == 7))
-    assert 2 <= len(sizes) <= 4
-    assert max(sizes) < 4000
-
-
-def test_hot_keys_are_counted_exactly_and_bounded(spark):
-    keys = spark.range(2500).select(
-        F.when(F.col("id") < 2000, F.lit(1)).when(F.col("id") < 2400, F.lit(2))
-        .otherwise(F.col("id")).cast("long").alias("_key_hash"))
-    hot = {r["_key_hash"]: r["_buckets"] for r in hot_key_buckets(keys, 300, 5).collect()}
-    # 2000 rows give ceil(2000 / 300) = 7 buckets, capped at 5; 400 rows give 2.
-    assert hot == {1: 5, 2: 2}
-    assert {r["_key_hash"] for r in hot_key_buckets(keys, 300, 5, max_keys=1).collect()} == {1}
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_dense_rank_and_top_n_keep_ties(spark):

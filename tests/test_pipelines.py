@@ -9,7 +9,6 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import STRATEGIES
 from blotter.plans import busiest_months as months
 from blotter.plans import descent, ingest, part_of_day, stations, stored
 from blotter.schemas import INCIDENT_SCHEMA, STATION_SCHEMA
@@ -197,22 +196,6 @@ def test_text_line_report_equals_the_table_report_for_both_methods(spark, sf_sma
         stations.firearm_distance_from_lines(spark, incidents_csv, stations_csv, "hash")
 
 
-def test_descent_is_the_same_under_every_join_strategy(spark, sf_small):
-    richest = collected(descent.descent_in_richest_zips(spark, sf_small))
-    poorest = collected(descent.descent_in_poorest_zips(spark, sf_small))
-    runs = descent.descent_by_join_strategy(spark, sf_small)
-    assert runs.columns == ["join1", "join2", "extreme", "descent", "incidents"]
-    by_run = {}
-    for j1, j2, extreme, label, n in collected(runs):
-        by_run.setdefault((j1, j2, extreme), []).append((label, n))
-    for j1 in STRATEGIES:
-        for j2 in STRATEGIES:
-            assert row_differences(by_run.get((j1, j2, "richest"), []), richest) == []
-            assert row_differences(by_run.get((j1, j2, "poorest"), []), poorest) == []
-    with pytest.raises(ValueError):
-        descent.descent_by_join_strategy(spark, sf_small, strategies=("none", "hash"))
-
-
 JOIN_NODES = {"broadcast": "BroadcastHashJoin", "merge": "SortMergeJoin",
               "shuffle_hash": "ShuffledHashJoin", "shuffle_replicate_nl": "CartesianProduct"}
 
@@ -252,7 +235,7 @@ def test_csv_round_trip_and_text_lines_keep_awkward_text(spark, workdir):
     path = os.path.join(workdir, "awkward.csv")
     back = stored.csv_round_trip(df.repartition(2), path)
     expected = [(1, AWKWARD[0][1], AWKWARD[0][2], None, 34.05),
-                (2, AWKWARD[1][1], AWKWARD[1][2], None, -118.25),
+                (2, AWKWARD[1][1], AWKWARD[1][2], "", -118.25),
                 (3, "PLAIN", "MAIN", "X", 0.0)]
     assert sorted(collected(back)) == expected
     parts = [f for f in os.listdir(path) if f.startswith("part-")]
@@ -266,6 +249,41 @@ def test_csv_round_trip_and_text_lines_keep_awkward_text(spark, workdir):
     assert collected(parse_csv_column(bad, df.schema)) == [(None, "notanumber", None, None, None)]
 
 
+def test_header_is_found_past_an_empty_file(spark, workdir):
+    for name, text in (("a.csv", ""), ("b.csv", "id,v\n1,x\n"), ("c.csv", "id,v\n2,y\n")):
+        with open(os.path.join(workdir, name), "w") as f:
+            f.write(text)
+    assert sorted(collected(read_text_lines(spark, workdir))) == [("1,x",), ("2,y",)]
+
+
+def test_reruns_replace_their_output(spark, sf_small):
+    from blotter.tables import job_dir
+
+    for job, run in (("ingest_income", ingest.ingest_income), ("curated_incidents", ingest.write_curated_incidents)):
+        first = collected(run(spark, sf_small))
+        assert row_differences(collected(run(spark, sf_small)), first) == []
+        parent = os.path.dirname(job_dir(spark, job, sf_small))
+        assert len(os.listdir(parent)) == 1
+
+
+def test_partitioned_write_gives_few_files(spark, sf_small, workdir):
+    table = ingest.normalize_incidents(spark, sf_small).repartition(40)
+    path = os.path.join(workdir, "curated")
+    assert same_rows(ingest.write_curated(table, path).drop("occ_year"), table)
+    years = [d for d in os.listdir(path) if d.startswith("occ_year=")]
+    files = sum(len([f for f in os.listdir(os.path.join(path, y)) if f.endswith(".parquet")]) for y in years)
+    assert files <= 2 * len(years)
+
+
+def test_monthly_counts_keep_few_snapshots(spark, sf_small, workdir):
+    source, table, checkpoint = (os.path.join(workdir, p) for p in ("in", "table", "ckpt"))
+    early = read_extract(spark, sf_small, EARLY_EXTRACT)
+    early.repartition(5).write.parquet(source)
+    streams.start_monthly_counts(spark, source, table, checkpoint).awaitTermination()
+    assert same_rows(streams.read_monthly_counts(spark, table), months.monthly_counts(early))
+    assert len(os.listdir(table)) == streams.KEPT_SNAPSHOTS
+
+
 def test_csv_sink_replaces_by_default_and_appends_on_request(spark, workdir):
     df = spark.createDataFrame([(1, " a")], "id int, v string")
     path = os.path.join(workdir, "sink.csv")
