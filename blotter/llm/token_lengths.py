@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from blotter.llm import words as w
 from blotter.llm.corpus import load
 from blotter.llm.tokens import vocabulary_path, word_encoder
+from blotter.tables import shared_dir
 
 #: Lengths that one task sums up; sums over such spans are added after.
 SPAN = 4096
@@ -70,5 +71,6 @@ def length_quantile(totals: DataFrame, share: float) -> DataFrame:
 
 def document_token_totals(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token totals of all documents for every context limit."""
-    return totals_by_limit(length_histogram(
-        load(spark, data_dir, "documents"), vocabulary_path(vocabulary, "word_bpe_49k.json")))
+    shared_dir(spark)
+    histogram = length_histogram(load(spark, data_dir, "documents"), vocabulary_path(vocabulary, "word_bpe_49k.json"))
+    return totals_by_limit(histogram.checkpoint())  # small, and read twice

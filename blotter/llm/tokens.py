@@ -18,7 +18,7 @@ import pyarrow as pa
 from blotter.llm import words as w
 
 #: Words whose ids a worker remembers. Beyond it, those not seen lately are forgotten.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 
 _LETTER = w.byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
 #: Marks that part words wherever they stand; an apostrophe doesn't, and <| |> can enclose special tokens.
