@@ -41,6 +41,12 @@ def filter_null_island(df: DataFrame, lat: str = "lat", lon: str = "lon") -> Dat
     )
 
 
+def filter_located(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Rows with a real place on Earth: no placeholder, and within 90 and 180 degrees."""
+    return filter_null_island(df, lat, lon).where(
+        F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180))
+
+
 def year_text_hint(years, column: str = "date_occ"):
     """A cheap test that every US date text of one of `years` passes.
 

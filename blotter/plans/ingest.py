@@ -189,6 +189,12 @@ def current_versions(*extracts: DataFrame, key: str = "dr_no") -> DataFrame:
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in cols])
 
 
+def current_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """dr_no and `columns` of every report once, from the recent extract if it is there."""
+    return current_versions(*[read_extract(spark, data_dir, e).select("dr_no", *columns)
+                              for e in (EARLY_EXTRACT, RECENT_EXTRACT)])
+
+
 def upsert_to(spark: SparkSession, data_dir: str, table_dir: str,
               extracts: tuple[str, ...] = (EARLY_EXTRACT, RECENT_EXTRACT)) -> DataFrame:
     """Merge the current versions of `extracts` into the table at `table_dir`

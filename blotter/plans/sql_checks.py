@@ -10,6 +10,14 @@ INCIDENTS_CTE = (
     "UNION ALL SELECT * FROM crime_extract_2020_on)"
 )
 
+# Every report once, from the recent extract if it is there.
+REPORTS_CTE = """reports AS (
+  SELECT DISTINCT ON (dr_no) * FROM (
+    SELECT *, 1 AS recent FROM crime_extract_2020_on
+    UNION ALL SELECT *, 0 FROM crime_extract_2010_2019) ORDER BY dr_no, recent DESC)"""
+
+LOCATED = "(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND lat <> 0 AND lon <> 0)"
+
 
 def us_date(column: str) -> str:
     """A US date-time text column read as a date, null when unreadable."""
