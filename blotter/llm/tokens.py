@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, compress
 from operator import attrgetter
 
 import numpy as np
@@ -26,7 +27,8 @@ _STOP = w.byte_set(b'!"#$%&()*+,-./:;=?@[\\]^_`{}~')
 _ID = attrgetter("id")
 #: How byte-level vocabularies spell bytes: printable ones as they are, the others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_LETTERS = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[[b for b in range(256) if b not in _PRINTABLE]] = np.arange(256, 512 - len(_PRINTABLE))
 
 
 def vocabulary_path(path: str | None, name: str) -> str:
@@ -94,19 +96,23 @@ class WordEncoder:
 
     def solve(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word; words of letters only go to the model directly, which saves most of the time."""
-        ids, bounds, normal, tokenize = [], [0], self.tokenizer.normalizer, self.tokenizer.model.tokenize
-        for word in words:
-            text = word.decode()
-            if text.isascii() and text.isalpha():
-                ids += map(_ID, tokenize(text.lower()))
-            elif text.isalpha():
-                spelled = normal.normalize_str(text).encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids += map(_ID, tokenize(spelled))
-            else:
-                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
-            bounds.append(4 * len(ids))
-        data = np.array(ids, np.uint32).tobytes()
-        return [data[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        texts = b"\n".join(words).decode().split("\n") if words else []
+        letters = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        normal = self.tokenizer.normalizer.normalize_str("!".join(compress(texts, letters)))
+        spelled = _BYTE_LETTERS[np.frombuffer(normal.encode(), np.uint8)].tobytes().decode("utf-16-le").split("!")
+        # In lower case, a few letters become two characters of which one is a mark, and marks part words.
+        still = np.fromiter(map(str.isalpha, normal.split("!")), bool, len(spelled))
+        letters[letters] = still[:letters.sum()]
+        tokenize, out = self.tokenizer.model.tokenize, np.empty(len(texts), object)
+        for chosen, encoded in (
+                (letters, map(tokenize, compress(spelled, still))),
+                (~letters, (self.tokenizer.encode(x, add_special_tokens=False).ids for x in compress(texts, ~letters)))):
+            lists = list(encoded)
+            ids = chain.from_iterable(lists)
+            data = np.fromiter(map(_ID, ids) if chosen is letters else ids, np.uint32).tobytes()
+            ends = 4 * np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
+            out[chosen] = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return out.tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and how many each text has."""

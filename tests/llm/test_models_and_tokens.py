@@ -90,6 +90,16 @@ def test_shards_give_back_the_library_ids(spark, odd, workdir):
     assert token_lengths.totals_by_limit(token_lengths.length_histogram(odd.limit(0), path)).count() == 0
 
 
+def test_words_of_any_letters_have_the_library_ids():
+    # The capital dotted I becomes a letter and a mark in lower case, and marks part words.
+    encoder = tokens.word_encoder(tokens.vocabulary_path(None, "word_bpe_49k.json"))
+    texts = [f"a{x}b {x} {x}s" for x in map(chr, [*range(0x3000), *range(0xA000, 0xA100), *range(0xF900, 0xFFFF)])]
+    ids, lengths = encoder.encode(pa.array(texts))
+    found = np.split(ids, np.cumsum(lengths)[:-1])
+    assert [x for x, y in zip(texts, found)
+            if y.tolist() != encoder.tokenizer.encode(x, add_special_tokens=False).ids] == []
+
+
 @pytest.mark.parametrize("n, most", [(0, 2), (1, 2), (5_000, 3), (5_000, 70_000)])
 def test_wavelet_matrix(n, most):
     ids = np.random.default_rng(n + most).integers(0, most, n)
