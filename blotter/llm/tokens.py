@@ -20,6 +20,7 @@ from blotter.llm import words as w
 
 #: Words whose ids a worker remembers. Beyond it, those not seen lately are forgotten.
 REMEMBERED_WORDS = 200_000
+WORDS_AT_ONCE = 4096
 
 _LETTER = w.byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
 #: Marks that part words wherever they stand; an apostrophe doesn't, and <| |> can enclose special tokens.
@@ -95,8 +96,13 @@ class WordEncoder:
             raise ValueError(f"{path}: not a byte-level vocabulary that parts words at white space and stops")
 
     def solve(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, found for some thousand words at a time to bound the memory for tokens."""
+        return [ids for at in range(0, len(words), WORDS_AT_ONCE)
+                for ids in self.solve_together(words[at:at + WORDS_AT_ONCE])]
+
+    def solve_together(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word; words of letters only go to the model directly, which saves most of the time."""
-        texts = b"\n".join(words).decode().split("\n") if words else []
+        texts = b"\n".join(words).decode().split("\n")
         letters = np.fromiter(map(str.isalpha, texts), bool, len(texts))
         normal = self.tokenizer.normalizer.normalize_str("!".join(compress(texts, letters)))
         spelled = _BYTE_LETTERS[np.frombuffer(normal.encode(), np.uint8)].tobytes().decode("utf-16-le").split("!")
