@@ -3,12 +3,16 @@
 A neighbour of a neighbour is likely a neighbour. The graph starts from random
 projection trees, whose leaves are small enough to compare all their vectors.
 Each round of NN-descent then brings the neighbours of every vector together
-by joins, compares them with each other, and keeps what is nearer than before.
-A query walks the graph greedily from its own neighbours towards nearer ones.
+by joins, compares them with each other, and keeps what is nearer than before,
+until few links change. A query walks the graph greedily from its own neighbours
+towards nearer ones, until it has followed every node that it keeps in view.
+
+The larger the table, the more nodes a walk must keep in view to miss no neighbour.
+So a bounded sample of the queries is also compared with the whole table, and the
+view is widened until their walks find nearly all that this finds.
 
 Equal vectors are one node, so a vector that fills a third of the table costs
-no more than others. The numbers of neighbours are those of a graph index and
-hold for any table size; every vector is in the graph.
+no more than others. Every vector is in the graph.
 """
 
 from __future__ import annotations
@@ -20,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import load
+from blotter.llm.corpus import bounded_sample, load
 from blotter.tables import shared_dir
 
 #: Neighbours of a node, trees to start from, vectors in a leaf and in a tree's task.
 DEGREE, TREES, LEAF, TREE_ROWS = 32, 4, 512, 16384
-#: Rounds of NN-descent; steps of a query's walk and how many nodes it keeps in view.
-DESCENTS, STEPS, VIEW = 2, 4, 320
+#: NN-descent ends when a smaller share of all links is new.
+NEW_SHARE = 0.01
+#: Nodes that a walk keeps in view at least; the share of true neighbours that sampled walks must find.
+VIEW, FOUND_SHARE, SAMPLE = 320, 0.98, 200
 
 
 def matrix(column: pa.Array, kind: type = np.float32) -> np.ndarray:
@@ -65,15 +71,23 @@ def leaves(vectors: np.ndarray, random: np.random.Generator) -> list[np.ndarray]
     return done
 
 
-def tree_neighbours(nodes: DataFrame, count: int, seed: int) -> DataFrame:
-    """id, other, score: the nearest ones of each node in its leaf of one random tree."""
+def tree_neighbours(nodes: DataFrame, count: int, sample: np.ndarray, seed: int) -> DataFrame:
+    """id, other, score: the nearest ones of each node in its leaf of one random tree.
+
+    The tree's upper levels halve the rows at the sample's medians, each level along
+    a direction of its own. The last direction parts what is still too large for a task.
+    """
+    parts = 1 + count // TREE_ROWS
+    directions = np.random.default_rng(seed).normal(size=(sample.shape[1], 1 + (parts - 1).bit_length()))
+    medians = np.median(sample @ directions, 0)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch.column("unit"))
-            direction = np.random.default_rng(seed).normal(size=vectors.shape[1] if len(vectors) else 1)
-            yield batch.append_column("side", pa.array((vectors @ direction).astype(np.float64) if len(vectors) else [],
-                                                       pa.float64()))
+            sides = matrix(batch.column("unit")) @ directions if batch.num_rows else np.zeros((0, len(medians)))
+            cell = np.zeros(len(sides), np.int64)
+            for level in range(len(medians) - 1):
+                cell = cell << 1 | (sides[:, level] > medians[level])
+            yield batch.append_column("cell", pa.array(cell)).append_column("side", pa.array(sides[:, -1]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
@@ -89,8 +103,8 @@ def tree_neighbours(nodes: DataFrame, count: int, seed: int) -> DataFrame:
                 "id": pa.array(np.repeat(ids[rows], n)), "other": pa.array(ids[rows][near].ravel()),
                 "score": pa.array(np.take_along_axis(scores, near, 1).ravel())})
 
-    return (nodes.mapInArrow(project, "id long, unit array<float>, side double")
-            .repartitionByRange(1 + count // TREE_ROWS, "side")
+    return (nodes.mapInArrow(project, "id long, unit array<float>, cell long, side double")
+            .repartitionByRange(parts, "cell", "side")
             .mapInArrow(search, "id long, other long, score float"))
 
 
@@ -102,7 +116,7 @@ def both_ways(graph: DataFrame) -> DataFrame:
 
 
 def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Compare the neighbours of every node with each other, and keep the nearest of each."""
+    """Compare the neighbours of every node with each other, and keep the nearest of each; `new` marks new links."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,20 +147,24 @@ def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     around = both_ways(graph).select("id", "other").join(members, "other").groupBy("id").agg(
         F.collect_list(F.struct("other", "unit", "floor")).alias("around"))
     found = around.select("around").mapInArrow(compare, "id long, other long, score float")
-    merged = graph.union(found).groupBy("id", "other").agg(F.max("score").alias("score"))
+    merged = graph.withColumn("new", F.lit(False)).union(found.withColumn("new", F.lit(True))).groupBy(
+        "id", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
     return best(merged, "id", "score", "other", DEGREE).checkpoint()
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """id, other, score of the nearest neighbours found for each node (id long, unit array<float>)."""
     count = nodes.count()
-    graph = tree_neighbours(nodes, count, 0)
+    sample = np.array([r["unit"] for r in bounded_sample(nodes, "id", 5_000).collect()] or [[0.0]])
+    graph = tree_neighbours(nodes, count, sample, 0)
     for seed in range(1, TREES):
-        graph = graph.union(tree_neighbours(nodes, count, seed))
+        graph = graph.union(tree_neighbours(nodes, count, sample, seed))
     graph = best(graph.groupBy("id", "other").agg(F.max("score").alias("score")),
                  "id", "score", "other", DEGREE).checkpoint()
-    for _ in range(DESCENTS if count > LEAF else 0):
-        graph = descend(graph, nodes)
+    new = graph.count() if count > LEAF else 0
+    while new > NEW_SHARE * DEGREE * count:
+        descended = descend(graph, nodes)
+        new, graph = descended.filter("new").count(), descended.drop("new")
     return graph
 
 
@@ -163,21 +181,56 @@ def scored(pairs: DataFrame) -> DataFrame:
     return pairs.select("query", "other", "a", "b").mapInArrow(cosine, "query long, other long, score double")
 
 
-def walk(starts: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """query, other, score of the nodes in view after a greedy walk from each start node."""
-    links = both_ways(graph).select(F.col("id").alias("other"), F.col("other").alias("next")).checkpoint()
+def walk(starts: DataFrame, links: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """query, other, score of the `width` nodes in view when a greedy walk from each start node ends."""
     vectors = nodes.select(F.col("id").alias("other"), F.col("vector").alias("b"))
     queries = starts.join(nodes, "id").select(F.col("id").alias("query"), F.col("vector").alias("a"))
-    view = scored(queries.withColumn("other", F.col("query")).withColumn("b", F.col("a"))).withColumn("seen", F.lit(False))
-    for _ in range(STEPS):
-        view = view.checkpoint()
+    view = scored(queries.withColumn("other", F.col("query")).withColumn("b", F.col("a"))).withColumn(
+        "seen", F.lit(False)).checkpoint()
+    while not view.filter("not seen").isEmpty():
         reached = (view.filter("not seen").join(links, "other").select("query", F.col("next").alias("other")).distinct()
                    .join(view, ["query", "other"], "left_anti"))
         new = scored(reached.join(queries, "query").join(vectors, "other")).withColumn("seen", F.lit(False))
-        view = best(view.withColumn("seen", F.lit(True)).union(new), "query", "score", "other", VIEW)
+        view = best(view.withColumn("seen", F.lit(True)).union(new), "query", "score", "other", width).checkpoint()
     return view.select("query", "other", "score")
 
 
+def true_scores(starts: DataFrame, nodes: DataFrame, n: int) -> dict[int, list[float]]:
+    """The n highest scores of each of a few nodes, from a comparison with all nodes."""
+    few = starts.join(nodes, "id").select("id", "vector").toArrow().combine_chunks()
+    if not few.num_rows:
+        return {}
+    ids, asked = few.column("id").to_numpy(), matrix(few.column("vector").combine_chunks(), np.float64)
+    asked /= np.linalg.norm(asked, axis=1)[:, None]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = np.full((len(ids), n), -2.0)
+        for batch in batches:
+            if batch.num_rows:
+                vectors = matrix(batch.column("vector"), np.float64)
+                scores = asked @ (vectors / np.linalg.norm(vectors, axis=1)[:, None]).T
+                top = -np.partition(-np.hstack([top, scores]), n - 1, 1)[:, :n]
+        yield pa.record_batch({"query": pa.array(np.repeat(ids, n)), "score": pa.array(top.ravel())})
+
+    rows = nodes.select("vector").mapInArrow(compare, "query long, score double").filter("score > -2")
+    return {r["query"]: r["scores"][:n] for r in rows.groupBy("query").agg(
+        F.sort_array(F.collect_list("score"), False).alias("scores")).collect()}
+
+
+def sufficient_view(starts: DataFrame, links: DataFrame, nodes: DataFrame, n: int) -> int:
+    """How many nodes walks must keep in view for a sample of them to find nearly all of the n nearest."""
+    sample = bounded_sample(starts, "id", SAMPLE).checkpoint()
+    true, count, width = true_scores(sample, nodes, n), nodes.count(), max(VIEW, n)
+    wanted = sum(map(len, true.values()))
+    while width < count:
+        found = best(walk(sample, links, nodes, width), "query", "score", "other", n).collect()
+        # By score, as any of equally near nodes will do.
+        if sum(r["score"] >= true[r["query"]][-1] - 1e-9 for r in found) >= FOUND_SHARE * wanted:
+            break
+        width *= 2
+    return width
+
+
 def nearest(vectors: DataFrame, is_query: Column, n: int) -> DataFrame:
     """query_id, rank, vec_id, score: the n nearest found for each row (id, vector) that `is_query` picks.
 
@@ -195,8 +248,10 @@ def nearest(vectors: DataFrame, is_query: Column, n: int) -> DataFrame:
         "vector", lambda x: (x / F.col("length")).cast("float")).alias("unit")).checkpoint()
     asked = vectors.filter(is_query).join(nodes.select("vector", F.col("id").alias("node")), "vector").select(
         F.col("id").alias("query_id"), F.col("node").alias("query"))
-    found = walk(asked.select(F.col("query").alias("id")).distinct(),
-                 neighbour_graph(nodes.select("id", "unit")), nodes.select("id", "vector"))
+    links = both_ways(neighbour_graph(nodes.select("id", "unit"))).select(
+        F.col("id").alias("other"), F.col("other").alias("next")).checkpoint()
+    starts, places = asked.select(F.col("query").alias("id")).distinct().checkpoint(), nodes.select("id", "vector")
+    found = walk(starts, links, places, sufficient_view(starts, links, places, n + 1))
     found = best(found, "query", "score", "other", n + 1)
     rows = (asked.join(found, "query").join(nodes.select(F.col("id").alias("other"), "ids"), "other")
             .select("query_id", F.explode("ids").alias("vec_id"), "score").filter("vec_id <> query_id"))

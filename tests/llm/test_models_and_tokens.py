@@ -157,3 +157,15 @@ def test_neighbours(spark):
     assert right >= 0.95 * 150 and len(got) == 150
     few = neighbours.nearest(table.filter("id < 3 or id is null"), F.col("id") == 0, 5)
     assert few.count() == 2 and neighbours.nearest(table.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_walks_widen_until_they_find_the_neighbours(spark, monkeypatch):
+    # Far too few links and nodes in view for vectors without any clusters.
+    monkeypatch.setattr(neighbours, "DEGREE", 8)
+    monkeypatch.setattr(neighbours, "VIEW", 8)
+    vectors = np.random.default_rng(8).normal(size=(4_000, 48)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, vector array<float>")
+    got = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, F.col("id") % 50 == 0, 5).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    true = {(q, int(k)) for q in range(0, 4_000, 50) for k in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(got & true) >= 0.97 * len(true)
