@@ -111,6 +111,15 @@ class WaveletMatrix:
                              bitorder="little")
         return step * RANK_STEP + int(np.flatnonzero(part == one)[nth - before[step]])
 
+    def occurrences(self, token: int) -> np.ndarray:
+        """All places of an id, ascending."""
+        at = np.arange(*self._range(token, self.n))
+        for k in reversed(range(len(self.planes) if len(at) else 0)):
+            one = token >> len(self.planes) - 1 - k & 1
+            bits = np.unpackbits(self.planes[k], count=self.n, bitorder="little")
+            at = np.flatnonzero(bits == one)[at - self.zeros[k] * one]
+        return at
+
     def decode(self) -> np.ndarray:
         """All ids in order: the planes are undone from the last to the first."""
         ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
@@ -153,6 +162,14 @@ def write_token_shards(documents: DataFrame, path: str, vocabulary: str, end_id:
      .write.mode("overwrite").option("compression", "zstd").parquet(path))
 
 
+def ids_before(stored: DataFrame) -> DataFrame:
+    """shard, before: the number of ids in all shards before each one."""
+    # One row per shard, however many documents it has: one task can add them up, and any task can hold them.
+    return stored.groupBy("shard").agg(
+        F.max(F.col("start") + F.element_at("bounds", -1)).alias("size")).select(
+        "shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
+
+
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it) and ids of every document."""
 
@@ -170,12 +187,70 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                     "ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))})
 
     stored = spark.read.schema(SECTION_SCHEMA).parquet(path)
-    # One row per shard, however many documents it has: one task can add them up, and any task can hold them.
-    before = stored.groupBy("shard").agg(
-        F.max(F.col("start") + F.element_at("bounds", -1)).alias("size")).select(
-        "shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
     return (stored.mapInArrow(documents, "doc_id long, shard int, start long, ids array<int>")
-            .join(F.broadcast(before), "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
+            .join(F.broadcast(ids_before(stored)), "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
+
+
+def _sections(spark: SparkSession, path: str) -> DataFrame:
+    """The stored sections, with `start` counted from the first id of the first shard."""
+    stored = spark.read.schema(SECTION_SCHEMA).parquet(path)
+    return stored.join(F.broadcast(ids_before(stored)), "shard").withColumn(
+        "start", F.col("start") + F.col("before")).select(stored.columns)
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, WaveletMatrix]]:
+    """Each section's row, bounds and ids, still as planes."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
+            bounds = np.array(row["bounds"])
+            yield row, bounds, WaveletMatrix(int(bounds[-1]), row["planes"], row["ranks"])
+
+
+def count_id(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """shard, doc_id, start and n: how often an id occurs in each stored document that has it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, bounds, matrix in _matrices(batches):
+            if matrix.count(token):
+                n = np.diff([matrix.count(token, end) for end in bounds.tolist()])
+                has = np.flatnonzero(n)
+                yield pa.record_batch({
+                    "shard": pa.array(np.full(len(has), row["shard"], np.int32)),
+                    "doc_id": pa.array([row["doc_ids"][k] for k in has], pa.int64()),
+                    "start": pa.array(bounds[has] + row["start"]), "n": pa.array(n[has].astype(np.int64))})
+
+    return _sections(spark, path).mapInArrow(count, "shard int, doc_id long, start long, n long")
+
+
+def locate_id(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """doc_id and place of every occurrence of an id; places count the ids of all documents from 0."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, bounds, matrix in _matrices(batches):
+            at = matrix.occurrences(token)
+            document = np.searchsorted(bounds, at, "right") - 1
+            yield pa.record_batch({"doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(document)),
+                                   "place": pa.array(at + row["start"])})
+
+    return _sections(spark, path).mapInArrow(locate, "doc_id long, place long")
+
+
+def ids_at(spark: SparkSession, path: str, places: list[int]) -> DataFrame:
+    """doc_id, place and id at each of some places, from the sections that hold them; none beyond the end."""
+    wanted = np.unique(np.array(places, np.int64))
+
+    def access(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, bounds, matrix in _matrices(batches):
+            at = wanted[slice(*np.searchsorted(wanted, [row["start"], row["start"] + matrix.n]))] - row["start"]
+            document = np.searchsorted(bounds, at, "right") - 1
+            yield pa.record_batch({"doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(document)),
+                                   "place": pa.array(at + row["start"]),
+                                   "id": pa.array([matrix.access(k) for k in at.tolist()], pa.int32())})
+
+    holds = F.exists(F.lit(wanted.tolist()).cast("array<long>"), lambda place: (place >= F.col("start")) & (
+        place < F.col("start") + F.element_at("bounds", -1)))
+    return _sections(spark, path).filter(holds).mapInArrow(access, "doc_id long, place long, id int")
 
 
 def id_digests(stored: DataFrame) -> DataFrame:

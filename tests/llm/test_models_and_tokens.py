@@ -90,6 +90,28 @@ def test_shards_give_back_the_library_ids(spark, odd, workdir):
     assert token_lengths.totals_by_limit(token_lengths.length_histogram(odd.limit(0), path)).count() == 0
 
 
+def test_stored_ids_are_counted_and_found_over_sections(spark, odd, workdir):
+    path = os.path.join(workdir, "shards")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")  # a section for every two documents
+    try:
+        token_store.write_token_shards(odd, path, tokens.vocabulary_path(None, "word_bpe_49k.json"), 1)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert spark.read.parquet(path).count() >= 6
+    stored = [(r["doc_id"], r["start"], r["ids"]) for r in token_store.read_token_shards(spark, path).collect()]
+    everything = sorted((start + k, doc_id, x) for doc_id, start, ids in stored for k, x in enumerate(ids))
+    for token in {1, stored[0][2][0], everything[-2][2], 48_000, 1 << 20}:
+        counts = token_store.count_id(spark, path, token).collect()
+        assert sorted((r["doc_id"], r["start"], r["n"]) for r in counts) == sorted(
+            (doc_id, start, ids.count(token)) for doc_id, start, ids in stored if token in ids)
+        assert sorted((r["place"], r["doc_id"]) for r in token_store.locate_id(spark, path, token).collect()) == [
+            (place, doc_id) for place, doc_id, x in everything if x == token]
+    places = [*range(0, len(everything), 7), len(everything) - 1, len(everything) + 5]
+    assert sorted((r["place"], r["doc_id"], r["id"]) for r in token_store.ids_at(spark, path, places).collect()) == [
+        everything[k] for k in sorted(set(places[:-1]))]
+    assert token_store.ids_at(spark, path, []).count() == 0
+
+
 def test_words_of_any_letters_have_the_library_ids():
     # The capital dotted I becomes a letter and a mark in lower case, and marks part words.
     encoder = tokens.word_encoder(tokens.vocabulary_path(None, "word_bpe_49k.json"))
