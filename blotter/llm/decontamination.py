@@ -33,6 +33,9 @@ SHINGLE_WORDS, CONTAINED_SHARE = 5, 0.8
 BLOCK_BYTES = 16 << 20
 
 _SEPARATORS = w.byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
+#: What parts words beyond ASCII, and the characters of scripts that are written without spaces.
+_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 class SizeClass(NamedTuple):
@@ -43,8 +46,9 @@ class SizeClass(NamedTuple):
 
 
 def split(texts: pa.Array) -> w.Words:
-    """Words in lower case, without punctuation."""
-    return w.split_words(*w.text_buffer(pc.utf8_lower(texts.cast(pa.large_string()))), _SEPARATORS)
+    """Words in lower case, without punctuation; in scripts without spaces each character is a word."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string())), _MARKS, " ")
+    return w.split_words(*w.text_buffer(pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")), _SEPARATORS)
 
 
 def shingles(found: w.Words, text: int) -> set[bytes]:

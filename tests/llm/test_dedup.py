@@ -133,6 +133,19 @@ def test_short_items_are_found_in_long_documents(spark, documents, texts):
     assert long_id not in {r["doc_id"] for r in decontamination.without_benchmark(documents, table).collect()}
 
 
+def test_items_are_found_in_any_script_and_typography(spark):
+    # Made up for the test.
+    items = [(1, "小明有十二个苹果他给了小红五个还剩几个"), (2, 'He said "stop" - then "go" - and "wait" - to all of them'),
+             (3, "แมวดำนอนอยู่บนหลังคาบ้าน"), (4, "東京から大阪までの電車は何時間かかりますか")]
+    documents = [(10, "今天的练习：小明有十二个苹果，他给了小红五个，还剩几个？请回答。"),
+                 (20, "Well: he said “stop”—then “go”—and “wait”—to all of them…"),
+                 (30, "เมื่อวานแมวดำนอนอยู่บนหลังคาบ้านของฉัน"), (40, "大阪の電車は東京の電車より何時間も遅い"), (50, None)]
+    found = decontamination.contained_items(spark.createDataFrame(documents, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [
+        (10, 1, 1.0), (20, 2, 1.0), (30, 3, 1.0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
