@@ -37,3 +37,15 @@ def join_with_strategy(left: DataFrame, right: DataFrame, on: str | list[str] |
             raise ValueError(f"{strategy} would copy {rows} rows to every task; "
                              f"the caller allows {copied_rows_at_most}")
     return left.join(right if strategy == "none" else right.hint(strategy), on, how)
+
+
+def join_repartitioned(left: DataFrame, right: DataFrame, on: list[str],
+                       partitions: int | None = None) -> DataFrame:
+    """Join two large tables by partitioning both by the keys and pairing rows per partition.
+
+    With `partitions`, both sides get exactly that many. Otherwise Spark chooses, and splits the
+    partitions of hot keys while it runs, which it can't do with a fixed number.
+    """
+    if partitions is not None:
+        left, right = (side.repartition(partitions, *on) for side in (left, right))
+    return join_with_strategy(left, right, on, "merge")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import first_zip
-from blotter.operators.joins import join_with_strategy
+from blotter.operators.joins import join_repartitioned, join_with_strategy
 from blotter.plans import sql_checks as q
 from blotter.plans.stations import attach_station
 from blotter.schemas import INCIDENT_COLUMNS
@@ -78,10 +78,12 @@ def zipcode_join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return zipcode_join(spark, data_dir, "shuffle_hash")
 
 
-def zipcode_join_repartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coordinate join with both sides partitioned by (lat, lon) first and
-    rows paired per partition; Spark splits the partitions of hot coordinates."""
-    return zipcode_join(spark, data_dir, "merge")
+def zipcode_join_repartitioned(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The coordinate join with both sides partitioned by (lat, lon) first, into
+    `partitions` parts if given, and rows paired per partition."""
+    incidents = load_incidents(spark, data_dir).select("dr_no", "lat", "lon")
+    geocodes = load_geocodes(spark, data_dir).select("lat", "lon", "zipcode")
+    return join_repartitioned(incidents, geocodes, COORDINATES, partitions).select("dr_no", "lat", "lon", "zipcode")
 
 
 ZIPCODE_JOIN_SQL = f"""

@@ -205,11 +205,13 @@ def upsert_to(spark: SparkSession, data_dir: str, table_dir: str,
 
 
 def upsert_incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per report number: the early extract is stored, then
-    the recent one is merged into it and replaces re-issued reports."""
-    table = f"{job_dir(spark, 'current_incidents', data_dir)}/incidents"
-    upsert_to(spark, data_dir, table, (EARLY_EXTRACT,))
-    return upsert_to(spark, data_dir, table, (RECENT_EXTRACT,))
+    """One current version per report number: re-issued reports of the recent
+    extract replace those of the early one.
+
+    Both extracts are merged into the table at once, so it never falls back to
+    an older version, also when the job runs again or dies part way.
+    """
+    return upsert_to(spark, data_dir, f"{job_dir(spark, 'current_incidents', data_dir)}/incidents")
 
 
 def read_merged_csv(spark: SparkSession, csv_path: str) -> DataFrame:

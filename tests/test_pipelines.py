@@ -261,9 +261,32 @@ def test_reruns_replace_their_output(spark, sf_small):
 
     for job, run in (("ingest_income", ingest.ingest_income), ("curated_incidents", ingest.write_curated_incidents)):
         first = collected(run(spark, sf_small))
-        assert row_differences(collected(run(spark, sf_small)), first) == []
+        # Runs over other data folders may have left theirs beside it.
         parent = os.path.dirname(job_dir(spark, job, sf_small))
-        assert len(os.listdir(parent)) == 1
+        before = sorted(os.listdir(parent))
+        assert row_differences(collected(run(spark, sf_small)), first) == []
+        assert sorted(os.listdir(parent)) == before and os.path.basename(job_dir(spark, job, sf_small)) in before
+
+
+def test_every_snapshot_of_a_repeated_upsert_is_the_table(spark, sf_small):
+    from blotter.tables import job_dir
+
+    for _ in range(2):
+        table = collected(ingest.upsert_incident_records(spark, sf_small))
+    folder = f"{job_dir(spark, 'current_incidents', sf_small)}/incidents"
+    snapshots = sorted(os.listdir(folder))
+    assert len(snapshots) >= 2
+    for name in snapshots:
+        assert row_differences(collected(spark.read.parquet(os.path.join(folder, name))), table) == []
+
+
+def test_repartition_join_uses_the_chosen_number(spark, sf_small):
+    from blotter.plans import geocoding
+
+    chosen = geocoding.zipcode_join_repartitioned(spark, sf_small, 37)
+    plan = chosen._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count(", 37)") == 2
+    assert same_rows(chosen, geocoding.zipcode_join_repartitioned(spark, sf_small))
 
 
 def test_partitioned_write_gives_few_files(spark, sf_small, workdir):
