@@ -51,17 +51,17 @@ def split(texts: pa.Array) -> w.Words:
     return w.split_words(*w.text_buffer(pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")), _SEPARATORS)
 
 
-def shingles(found: w.Words, text: int) -> set[bytes]:
-    """The distinct shingles of one text, in words; none if it has fewer words than a shingle."""
+def shingles(found: w.Words, text: int, n: int = SHINGLE_WORDS) -> set[bytes]:
+    """The distinct shingles of n words of one text; none if it has fewer words."""
     a, b = found.first[text], found.first[text + 1]
     words = [found.data[s:e].tobytes() for s, e in zip(found.starts[a:b].tolist(), found.ends[a:b].tolist())]
-    return {b" ".join(words[k:k + SHINGLE_WORDS]) for k in range(len(words) - SHINGLE_WORDS + 1)}
+    return {b" ".join(words[k:k + n]) for k in range(len(words) - n + 1)}
 
 
-def hashed_shingles(found: w.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of every shingle."""
-    hashes = w.shingle_hashes(w.hash_ranges(found.data, found.starts, found.ends), SHINGLE_WORDS)
-    whole = w.shingle_starts(found.first, SHINGLE_WORDS, len(hashes))
+def hashed_shingles(found: w.Words, hashes: np.ndarray, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every shingle of n words, from the hashes of the words."""
+    hashes = w.shingle_hashes(hashes, n)
+    whole = w.shingle_starts(found.first, n, len(hashes))
     return hashes[whole], found.text_of_word()[:len(hashes)][whole]
 
 
@@ -104,9 +104,9 @@ def candidates(classes: list[SizeClass], hashes: np.ndarray, text: np.ndarray) -
 def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id and containment of every item with a share of 0.8 or more in a document.
 
-    Texts that are null or shorter than five words match nothing: a few words
-    can't tell a copied item from a common phrase. Repeated documents and items
-    each give a row of their own.
+    An item of fewer than five words is one shingle of its own length, so it is found where
+    these words follow each other. Texts that are null or without words match nothing.
+    Repeated documents and items each give a row of their own.
     """
     items = items.select(F.col("item_id").cast("long"), "text").filter("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -122,18 +122,28 @@ def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 def _search(items: pa.Table):
     ids = items.column("item_id").to_pylist()
     found = split(pa.array(items.column("text").to_pylist(), pa.large_string()))
-    classes = size_classes(*hashed_shingles(found))
-    wanted = [shingles(found, k) for k in range(len(ids))]
+    hashes = w.hash_ranges(found.data, found.starts, found.ends)
+    # Words in an item's shingles: five, or all that it has.
+    lengths = np.minimum(np.diff(found.first), SHINGLE_WORDS)
+    wanted = [shingles(found, k, n) if n else set() for k, n in enumerate(lengths.tolist())]
+    classes = {}
+    for n in np.unique(lengths[lengths > 0]).tolist():
+        hashed, item = hashed_shingles(found, hashes, n)
+        own = lengths[item] == n
+        classes[n] = size_classes(hashed[own], item[own])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches):
-            texts, rows, known = split(batch.column("text")), [], {}
-            for text, item in sorted(candidates(classes, *hashed_shingles(texts))):
-                if text not in known:
-                    known = {text: shingles(texts, text)}
-                share = len(wanted[item] & known[text]) / len(wanted[item])
-                if share >= CONTAINED_SHARE:
-                    rows.append((batch.column("doc_id")[text].as_py(), ids[item], share))
+            texts, rows = split(batch.column("text")), []
+            words = w.hash_ranges(texts.data, texts.starts, texts.ends)
+            for n, known_classes in classes.items():
+                known = {}
+                for text, item in sorted(candidates(known_classes, *hashed_shingles(texts, words, n))):
+                    if text not in known:
+                        known = {text: shingles(texts, text, n)}
+                    share = len(wanted[item] & known[text]) / len(wanted[item])
+                    if share >= CONTAINED_SHARE:
+                        rows.append((batch.column("doc_id")[text].as_py(), ids[item], share))
             columns = list(zip(*rows)) or [[], [], []]
             yield pa.record_batch({"doc_id": pa.array(columns[0], pa.int64()),
                                    "item_id": pa.array(columns[1], pa.int64()),

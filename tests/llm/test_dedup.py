@@ -128,11 +128,37 @@ def test_short_items_are_found_in_long_documents(spark, documents, texts):
     long_id = 7 * (len(texts) - 3) % 101
     got = {(r["doc_id"], r["item_id"]): r["containment"] for r in
            decontamination.contained_items(documents, table).collect()}
-    assert set(got) == {(long_id, 1), (long_id, 2), (long_id, None)} and got[long_id, 1] == 1.0
+    one_word = {(7 * k % 101, 4) for k, text in enumerate(texts) if "short" in (text or "").lower().split()}
+    assert one_word and set(got) == {(long_id, 1), (long_id, 2), (long_id, None)} | one_word
+    assert got[long_id, 1] == 1.0
     assert got[long_id, 2] == 20 / 25
     assert long_id not in {r["doc_id"] for r in decontamination.without_benchmark(documents, table).collect()}
 
 
+def test_items_of_any_length_match_brute_force(spark):
+    pick = random.Random(8)
+    said = ["ash", "birch", "cedar", "elm"]
+    texts = [" ".join(pick.choices(said, k=pick.choice([0, 1, 3, 6, 40]))) for _ in range(60)]
+    wanted = [" ".join(pick.choices(said, k=k)) for k in range(1, 10) for _ in range(4)]
+
+    def parts(text, n):
+        words = text.split()
+        return {tuple(words[k:k + n]) for k in range(len(words) - n + 1)}
+
+    expected = {}
+    for item, text in enumerate(wanted):
+        own = parts(text, min(5, len(text.split())))
+        for doc, other in enumerate(texts):
+            share = len(own & parts(other, min(5, len(text.split())))) / len(own)
+            if share >= 0.8:
+                expected[doc, item] = share
+    found = decontamination.contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                            spark.createDataFrame(list(enumerate(wanted)), "item_id long, text string"))
+    rows = found.collect()
+    assert len(rows) == len(expected) and {(r["doc_id"], r["item_id"]): r["containment"] for r in rows} == expected
+    assert any(len(wanted[item].split()) < 5 for _, item in expected)
+
+
 def test_items_are_found_in_any_script_and_typography(spark):
     # Made up for the test.
     items = [(1, "小明有十二个苹果他给了小红五个还剩几个"), (2, 'He said "stop" - then "go" - and "wait" - to all of them'),
