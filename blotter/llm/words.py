@@ -102,11 +102,11 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def shingle_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of every n consecutive word hashes, those across two texts included."""
+def shingle_hashes(hashes: np.ndarray, n: int, base: int = _BASE) -> np.ndarray:
+    """A hash of every n consecutive word hashes, those across two texts included; another base gives another."""
     if len(hashes) < n:
         return np.zeros(0, np.uint64)
-    count, factors = len(hashes) - n + 1, powers(n)
+    count, factors = len(hashes) - n + 1, powers(n, base)
     out = np.zeros(count, np.uint64)
     for k in range(n):
         out += hashes[k:k + count] * factors[k]
@@ -124,8 +124,9 @@ def shingle_starts(first: np.ndarray, n: int, count: int) -> np.ndarray:
 
 def distinct_words(words: Words) -> tuple[list[bytes], np.ndarray]:
     """The distinct words, and for every word the index of its distinct form."""
-    _, at, which = np.unique(hash_ranges(words.data, words.starts, words.ends),
-                             return_index=True, return_inverse=True)
+    coded = pa.array(hash_ranges(words.data, words.starts, words.ends)).dictionary_encode()
+    which, at = np.asarray(coded.indices), np.zeros(len(coded.dictionary), np.int64)
+    at[which] = np.arange(len(which))  # any place of a word will do
     data = words.data.tobytes()
     return [data[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())], which
 
