@@ -32,6 +32,8 @@ from blotter.llm.corpus import load
 WINDOW = 20
 #: Words of an anchor; a window holds WINDOW - ANCHOR + 1 places for one.
 ANCHOR = 6
+#: Odd factor of the windows' second hash.
+CHECK_BASE = 0xC2B2AE3D27D4EB4F
 
 _SPACES = w.byte_set(w.SPACES)
 
@@ -81,7 +83,10 @@ def anchors(documents: DataFrame, window: int) -> DataFrame:
 
 
 def windows(marked: DataFrame, window: int) -> DataFrame:
-    """doc_id, start and hash of every window whose anchor is among the row's `anchors`."""
+    """doc_id, start and two hashes of every window whose anchor is among the row's `anchors`.
+
+    A corpus of many terabytes has so many windows that 64 bits alone would bring some together by chance.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches):
@@ -93,9 +98,10 @@ def windows(marked: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(text)),
                 "start": pa.array((at - found.first[text]).astype(np.int32)),
-                "hash": pa.array(w.shingle_hashes(hashes, window)[at].view(np.int64))})
+                "hash": pa.array(w.shingle_hashes(hashes, window)[at].view(np.int64)),
+                "check": pa.array(w.shingle_hashes(hashes, window, CHECK_BASE)[at].astype(np.uint32).view(np.int32))})
 
-    return marked.mapInArrow(find, "doc_id long, start int, hash long")
+    return marked.mapInArrow(find, "doc_id long, start int, hash long, check int")
 
 
 def exact_copies(documents: DataFrame) -> DataFrame:
@@ -112,10 +118,10 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     marks = found.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     indexed = windows(documents.join(marks, "doc_id").select("doc_id", "text", "anchors"), window)
-    first = (indexed.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("hash", F.col("first.doc_id").alias("from_id"),
+    first = (indexed.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").select("hash", "check", F.col("first.doc_id").alias("from_id"),
                                      F.col("first.start").alias("from_start")))
-    return indexed.join(first, "hash").filter("doc_id > from_id or (doc_id = from_id and start > from_start)").select(
+    return indexed.join(first, ["hash", "check"]).filter("doc_id > from_id or (doc_id = from_id and start > from_start)").select(
         "doc_id", "start", "from_id", "from_start")
 
 
