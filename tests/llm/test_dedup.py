@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from blotter.llm import components, decontamination, line_dedup, simhash, substring_dedup
+from blotter.llm import decontamination, line_dedup, simhash, substring_dedup
+from blotter.operators import components
 
 SCHEMA = "doc_id long, text string, hash string, n_chars long, start int"
 
