@@ -190,7 +190,8 @@ def walk(starts: DataFrame, links: DataFrame, nodes: DataFrame, width: int) -> D
     while not view.filter("not seen").isEmpty():
         reached = (view.filter("not seen").join(links, "other").select("query", F.col("next").alias("other")).distinct()
                    .join(view, ["query", "other"], "left_anti"))
-        new = scored(reached.join(queries, "query").join(vectors, "other")).withColumn("seen", F.lit(False))
+        # Nodes' vectors first: where the queries are few enough to broadcast, only ids are shuffled.
+        new = scored(reached.join(vectors, "other").join(queries, "query")).withColumn("seen", F.lit(False))
         view = best(view.withColumn("seen", F.lit(True)).union(new), "query", "score", "other", width).checkpoint()
     return view.select("query", "other", "score")
 
