@@ -105,3 +105,13 @@ def test_forecast_of_short_and_quiet_histories(spark):
     # No earlier year to compare forecasts on, so each month repeats the one a year before.
     assert got[1, 2020, 2] == (1, 0.0) and got[1, 2021, 1] == (1, 1.0)
     assert forecast_rows(spark.createDataFrame([], "area int, date_occ string")) == {}
+
+
+def test_forecast_beats_repeating_the_year_before(spark, sf_medium):
+    incidents = load_incidents(spark, sf_medium)
+    history = {r["area"]: r["history"] for r in forecast.monthly_history(incidents).collect()}
+    error = repeated = 0
+    for (area, year, month), (happened, expected) in forecast_rows(incidents).items():
+        error += abs(expected - happened)
+        repeated += abs(history[area].get((year - 1) * 12 + month - 1, 0) - happened)
+    assert 0 < error < repeated
