@@ -44,11 +44,12 @@ class LanguageModel(NamedTuple):
     bias: np.ndarray
     accept_from: float
 
-    def probabilities(self, text: np.ndarray, bucket: np.ndarray, texts: int) -> np.ndarray:
-        """One row for each of `texts` texts; `text` is ascending."""
-        counts = np.maximum(np.bincount(text, minlength=texts), 1)
+    def probabilities(self, text: np.ndarray, bucket: np.ndarray, texts: int,
+                      times: np.ndarray | float = 1.0) -> np.ndarray:
+        """One row for each of `texts` texts; `times` says how often each bucket occurs in its text."""
+        counts = np.maximum(np.bincount(text, np.broadcast_to(times, text.shape), texts), 1)
         return softmax(self.bias + np.stack(
-            [np.bincount(text, column[bucket], texts) / counts for column in self.rows.T], 1))
+            [np.bincount(text, column[bucket] * times, texts) / counts for column in self.rows.T], 1))
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -81,8 +82,9 @@ def has_letter(texts: pa.Array) -> np.ndarray:
     return np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
 
 
-def fit(features: list[np.ndarray], labels: list[str], passes: int = 8, seed: int = 5) -> LanguageModel:
-    """Fit on the subword buckets of each text, repeats included, and its language.
+def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], passes: int = 8,
+        seed: int = 5) -> LanguageModel:
+    """Fit on each text's distinct subword buckets, with how often each occurs, and its language.
 
     A fifth of the texts only calibrates. Without any text no language is known.
     """
@@ -98,38 +100,39 @@ def fit(features: list[np.ndarray], labels: list[str], passes: int = 8, seed: in
     for done in range(passes):
         rate = 1 - done / passes
         for rows in np.array_split(random.permutation(seen), max(1, len(seen) // 16)):
-            rows = rows[[len(features[r]) > 0 for r in rows]]
+            rows = rows[[len(features[r][0]) > 0 for r in rows]]
             if not len(rows):
                 continue
-            means = np.stack([embedding[features[r]].mean(0) for r in rows])
+            shares = [features[r][1] / features[r][1].sum() for r in rows]
+            means = np.stack([share @ embedding[features[r][0]] for r, share in zip(rows, shares)])
             error = softmax(means @ layer + bias)
             error[np.arange(len(rows)), target[rows]] -= 1
             back = error @ layer.T
             layer -= rate * means.T @ error / 4
             bias -= rate * error.sum(0) / 64
-            for r, slope in zip(rows, back):
-                bucket, times = np.unique(features[r], return_counts=True)
-                embedding[bucket] -= rate * 4 * (times / len(features[r]))[:, None] * slope
+            for r, share, slope in zip(rows, shares, back):
+                embedding[features[r][0]] -= rate * 4 * share[:, None] * slope
     model = LanguageModel(languages, embedding @ layer, bias, 0.0)
     return calibrated(model, [features[r] for r in unseen], target[unseen])
 
 
-def calibrated(model: LanguageModel, features: list[np.ndarray], target: np.ndarray) -> LanguageModel:
+def calibrated(model: LanguageModel, features: list[tuple[np.ndarray, np.ndarray]],
+               target: np.ndarray) -> LanguageModel:
     """Scale the margins to fit the texts best, and find the probability to accept from."""
     if not features:
         return model
-    text = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    bucket = np.concatenate(features)
+    text = np.repeat(np.arange(len(features)), [len(bucket) for bucket, _ in features])
+    bucket, times = (np.concatenate(x) for x in zip(*features))
 
     def scaled(by: float) -> LanguageModel:
         return model._replace(rows=model.rows * by, bias=model.bias * by)
 
     def loss(by: float) -> float:
-        p = scaled(by).probabilities(text, bucket, len(features))
+        p = scaled(by).probabilities(text, bucket, len(features), times)
         return -np.log(np.maximum(p[np.arange(len(target)), target], 1e-12)).mean()
 
     model = scaled(min(2.0 ** np.arange(-4, 4.5, 0.5), key=loss))
-    p = model.probabilities(text, bucket, len(features))
+    p = model.probabilities(text, bucket, len(features), times)
     order = np.argsort(-p.max(1), kind="stable")
     right = np.cumsum(p.argmax(1)[order] == target[order]) / np.arange(1, len(order) + 1)
     enough = np.flatnonzero(right >= ACCEPTED_RIGHT)
@@ -138,7 +141,10 @@ def calibrated(model: LanguageModel, features: list[np.ndarray], target: np.ndar
 
 
 def fit_on_documents(documents: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most `rows` documents outside the held-out third, each whole and as a short passage."""
+    """Fit on at most `rows` documents outside the held-out third, each whole and as a short passage.
+
+    Only counts per bucket reach the driver, at most BUCKETS for a text, however long it is.
+    """
     ids = bounded_sample(
         documents.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id"), "doc_id", rows)
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
@@ -149,14 +155,18 @@ def fit_on_documents(documents: DataFrame, rows: int = TRAINING_ROWS) -> Languag
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches):
             text, bucket = subwords(batch.column("text"))
-            bounds = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            distinct, times = np.unique(text * BUCKETS + bucket, return_counts=True)
+            bounds = pa.array(np.searchsorted(distinct, np.arange(batch.num_rows + 1) * BUCKETS).astype(np.int32))
             yield pa.record_batch({
                 "lang": batch.column("lang"),
-                "subwords": pa.ListArray.from_arrays(pa.array(bounds), pa.array(bucket.astype(np.uint16).view(np.int16)))})
-
-    found = sample.mapInArrow(features, "lang string, subwords array<short>").toArrow()
-    lists = [x.values.to_numpy().view(np.uint16) for x in found.column("subwords")]
-    return fit(lists, found.column("lang").to_pylist())
+                "buckets": pa.ListArray.from_arrays(
+                    bounds, pa.array((distinct % BUCKETS).astype(np.uint16).view(np.int16))),
+                "times": pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32)))})
+
+    found = sample.mapInArrow(features, "lang string, buckets array<short>, times array<int>").toArrow()
+    counted = [(bucket.values.to_numpy().view(np.uint16), times.values.to_numpy())
+               for bucket, times in zip(found.column("buckets"), found.column("times"))]
+    return fit(counted, found.column("lang").to_pylist())
 
 
 def languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
