@@ -58,7 +58,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, or a line further up. Windows are judged on
     the texts as given, not on what is left. Texts of fewer than three lines, null
     texts and rows without an id stay as they are; a document whose lines all
-    repeat keeps an empty text. Rows that repeat an id and text are treated alike.
+    repeat keeps an empty text. Rows that repeat an id and text are treated alike;
+    rows with different texts need different ids, as places are known by id.
     """
     found = repeated_line_windows(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_repeated_in"), F.col("starts").alias("_repeated_starts"))

@@ -32,6 +32,8 @@ from blotter.llm.corpus import load
 WINDOW = 20
 #: Words of an anchor; a window holds WINDOW - ANCHOR + 1 places for one.
 ANCHOR = 6
+#: Bits by which anchors' hashes are cut before the shuffle. Anchors that then look equal only add windows to the index.
+ANCHOR_CUT = np.uint64(16)
 #: Odd factor of the windows' second hash.
 CHECK_BASE = 0xC2B2AE3D27D4EB4F
 
@@ -77,7 +79,7 @@ def anchors(documents: DataFrame, window: int) -> DataFrame:
             at = np.flatnonzero(sliding(covering, span + 1, np.maximum) == sequences) if len(smallest) else []
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(found.text_of_word()[at] if len(at) else [], pa.int64())),
-                "anchor": pa.array(sequences[at].view(np.int64) if len(at) else [], pa.int64())})
+                "anchor": pa.array((sequences[at] >> ANCHOR_CUT).view(np.int64) if len(at) else [], pa.int64())})
 
     return documents.mapInArrow(find, "doc_id long, anchor long")
 
@@ -93,7 +95,7 @@ def windows(marked: DataFrame, window: int) -> DataFrame:
             found, hashes = hashed_words(batch.column("text"))
             _, smallest, whole = window_anchors(found, hashes, window)
             known = np.asarray(batch.column("anchors").flatten()).view(np.uint64)
-            at = np.flatnonzero(whole & np.isin(smallest, known))
+            at = np.flatnonzero(whole & np.isin(smallest >> ANCHOR_CUT, known))
             text = found.text_of_word()[at]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(text)),
@@ -128,7 +130,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 def factors(start: np.ndarray, from_id: np.ndarray, from_start: np.ndarray,
             window: int) -> list[tuple[int, int, int, int]]:
     """Word ranges of a document with their places in the reference, from its repeated windows."""
-    order = np.argsort(start, kind="stable")
+    _, order = np.unique(start, return_index=True)
     start, from_id, from_start = start[order], from_id[order], from_start[order]
     runs_on = (np.diff(start) == 1) & (np.diff(from_id) == 0) & (np.diff(from_start) == 1)
     heads = np.flatnonzero(np.concatenate([[True], ~runs_on]))
@@ -144,26 +146,31 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     by one space. A null text has no words. A row without an id keeps all its
     words and is no reference. Rows that repeat an id and text are one document:
     what repeats in it is removed from each of them, but neither repeats the other.
+    Rows with different texts need different ids, as places are known by id.
     """
     # Without casts or aliases, so that Spark sees one text exchange and reuses it.
     documents = documents.select("doc_id", "text")
     known = documents.filter("doc_id is not null")
     copies = exact_copies(known)
     originals = known.join(copies, "doc_id", "left_anti")
+    # Two lists of longs, in the same order, take half the room in the shuffle that one of structs takes.
     places = repeated_windows(originals, window).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "from_id", "from_start")).alias("windows"))
+        F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("from_start")).alias("starts"),
+        F.collect_list("from_id").alias("from_ids"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches):
             rows = []
-            for doc_id, text, copy_of, found in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "copy_of")),
-                                                    batch.column("windows")):
+            for doc_id, text, copy_of, starts, from_ids in zip(
+                    *(batch.column(k).to_pylist() for k in ("doc_id", "text", "copy_of")),
+                    *(batch.column(k) for k in ("starts", "from_ids"))):
                 words, parts = (text or "").encode().split(), []
                 keep = np.ones(len(words), bool)
                 if copy_of is not None and len(words) >= window:
                     kept, parts = [], [(0, len(words), copy_of, 0)]
-                elif found.is_valid:
-                    parts = factors(*(np.asarray(found.values.field(k)) for k in range(3)), window)
+                elif starts.is_valid:
+                    both = np.asarray(starts.values)
+                    parts = factors(both >> 32, np.asarray(from_ids.values), both & 0xFFFFFFFF, window)
                     for start, end, _, _ in parts:
                         keep[start:end] = False
                     kept = [words[k] for k in np.flatnonzero(keep).tolist()]
@@ -176,7 +183,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     joined = known.join(places, "doc_id", "left").join(copies, "doc_id", "left").unionByName(
         documents.filter("doc_id is null"), allowMissingColumns=True)
-    return joined.select("doc_id", "text", "windows", "copy_of").mapInArrow(
+    return joined.select("doc_id", "text", "starts", "from_ids", "copy_of").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept string, "
                 "factors array<struct<start: int, end: int, from_id: long, from_start: int>>")
 
