@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import vincenty_km
 from blotter.operators.nearby import nearest_places
-from blotter.plans import forecast, nearest
+from blotter.plans import forecast, nearest, station_sites
 from blotter.plans.near_repeats import near_repeats
 from blotter.tables import load_incidents
+from blotter.testing import duckdb_rows, row_differences
 
 # Around a city, both sides of the date line, beside the pole, and far from everything.
 CENTRES = [(34.05, -118.25), (-17.0, 179.9995), (-17.0, -179.9995), (89.9995, 10.0), (-33.0, 61.0)]
@@ -55,6 +56,35 @@ def test_no_place_at_all(spark):
     assert nearest_places(points, places, "place").collect() == []
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_station_sites_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    got = [tuple(r) for r in station_sites.new_station_sites(spark, data_dir).collect()]
+    assert got and row_differences(got, duckdb_rows(station_sites.NEW_STATION_SITES_SQL, data_dir)) == []
+    assert got == sorted(got, key=lambda r: (r[3], r[0], r[1]))
+
+
+@pytest.mark.parametrize("stations", [[(1, -118.2, 34.0), (2, -118.3, 34.1), (3, 179.9, -17.0)], []])
+def test_station_sites_match_all_pairs(spark, stations):
+    spots = scattered(120, 0.03, 5).round(4)
+    spots[::9] = spots[0]
+    odd = [(0.0, 0.0), (None, 5.0), (34.0, 0.0), (95.0, 10.0)]  # no real places
+    cells = sorted({(int(np.floor(round(a * 1e4) / 100)), int(np.floor(round(b * 1e4) / 100))) for a, b in spots.tolist()})
+    km = all_distances(spots, np.array(cells) / 100)
+    present = (all_distances(spots, np.array([(y, x) for _, x, y in stations])).min(1) if stations
+               else np.full(len(spots), np.inf))
+    got = station_sites.station_sites(
+        spark.createDataFrame(spots.tolist() + odd, "lat double, lon double"),
+        spark.createDataFrame(stations, "prec int, x double, y double")).collect()
+    assert sorted((r["cell_lat"], r["cell_lon"]) for r in got) == cells
+    for row in got:
+        to_site = km[:, cells.index((row["cell_lat"], row["cell_lon"]))]
+        assert row["incidents"] == (to_site < present - 1e-6).sum()
+        assert row["average_distance_km"] == pytest.approx(np.minimum(to_site, present).mean(), rel=1e-9)
+
+
 def test_near_repeats_match_all_pairs(spark):
     spots = scattered(400, 0.001, 3)
     spots[::7] = spots[0]
