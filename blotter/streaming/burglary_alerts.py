@@ -1,10 +1,11 @@
 """Alerts for burglaries that follow others close by, while reports stream in.
 
-The stream of burglaries is joined with itself: each one meets those of its
-surroundings and fortnight, whichever of the two is reported first. The join
-keeps what has arrived in its state, so a late report still raises the alerts
-that it should. Another state knows the alerts issued, so each is appended once.
-Restarted from its checkpoint, the job goes on where it stopped.
+The burglaries of each micro-batch meet those of their surroundings and fortnight,
+whichever of the two is reported first. All burglaries that have arrived are kept as a
+table beside the stream's progress, so a late report still raises the alerts that it
+should, and memory does not grow with the reports. Alerts that the table of alerts
+already has are not appended again, so a batch may run twice. Restarted from its
+checkpoint, the job goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -20,13 +21,11 @@ from blotter.operators.nearby import cell, cells_around
 from blotter.plans import sql_checks as q
 from blotter.plans.near_repeats import BURGLARY_CODES, NEAR_DAYS, NEAR_KM
 from blotter.streaming.extracts import BACKLOG_FILES_PER_BATCH, extract_stream, extracts_glob
-from blotter.tables import fresh_dir
+from blotter.tables import fresh_dir, union_all
 
 ALERT_SCHEMA = "dr_no long, date_occ date, lat double, lon double"
 BURGLARY = ["dr_no", "date_occ", "lat", "lon"]
-
-#: Partitions of the state, fixed when a stream first starts.
-STATE_PARTITIONS = 16
+SPOT = ["date_occ", "lat", "lon"]
 
 
 def burglaries(reports: DataFrame) -> DataFrame:
@@ -36,35 +35,49 @@ def burglaries(reports: DataFrame) -> DataFrame:
     return found.where("date_occ is not null")
 
 
-def alerts(reports: DataFrame, same_reports: DataFrame, km: float = NEAR_KM, days: int = NEAR_DAYS) -> DataFrame:
-    """Each burglary that one with another number preceded by 1 to `days` days within `km`, once.
+def alerts(found: DataFrame, others: DataFrame, km: float = NEAR_KM, days: int = NEAR_DAYS) -> DataFrame:
+    """Each burglary of `found` that one of `others` with another number preceded by 1 to `days` days within `km`, once.
 
-    Both arguments read the same reports, as streams or as tables.
+    Places are compared once per day, however many burglaries they had.
     """
     period = F.floor(F.unix_date("date_occ") / days)
-    later = (burglaries(reports).withColumn("period", F.explode(F.array(period - 1, period)))
+    later = (found.select(*SPOT).distinct().withColumn("period", F.explode(F.array(period - 1, period)))
              .withColumn("cell", F.explode(cells_around("lat", "lon", km))))
-    earlier = burglaries(same_reports).select(
-        cell("lat", "lon", km).alias("cell"), period.alias("period"), F.col("dr_no").alias("near_dr_no"),
-        F.col("date_occ").alias("near_date"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))
-    return (later.join(earlier, ["cell", "period"])
-            .where((F.col("dr_no") != F.col("near_dr_no")) & F.date_diff("date_occ", "near_date").between(1, days))
+    earlier = others.groupBy(*SPOT).agg(F.min("dr_no").alias("lowest"), F.max("dr_no").alias("highest")).select(
+        cell("lat", "lon", km).alias("cell"), period.alias("period"), F.col("date_occ").alias("near_date"),
+        F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), "lowest", "highest")
+    near = (later.join(earlier, ["cell", "period"])
+            .where(F.date_diff("date_occ", "near_date").between(1, days))
             .where(geodesic_km("lat", "lon", "near_lat", "near_lon") <= km)
-            .select(*BURGLARY).dropDuplicates(BURGLARY))
+            .groupBy(*SPOT).agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest")))
+    # Another number is among them unless the lowest and the highest are this one.
+    return found.join(near, SPOT).where("lowest <> dr_no or highest <> dr_no").select(*BURGLARY).distinct()
 
 
 def start_burglary_alerts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                           available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append the alerts that arriving report files raise to the Parquet table at `table_path`."""
-    found = alerts(*[extract_stream(spark, source, files_per_batch) for _ in range(2)])
-    writer = found.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    known_path = f"{checkpoint.rstrip('/')}/burglaries"
+    for path in (table_path, known_path):  # from the start, both can be read
+        spark.createDataFrame([], ALERT_SCHEMA).write.mode("append").parquet(path)
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        arrived = burglaries(batch).distinct().persist()
+        first, last = arrived.agg(F.min("date_occ"), F.max("date_occ")).first()
+        if first is not None:
+            in_reach = F.col("date_occ").between(F.date_sub(F.lit(first), NEAR_DAYS), F.date_add(F.lit(last), NEAR_DAYS))
+            known, issued = (batch.sparkSession.read.schema(ALERT_SCHEMA).parquet(path).where(in_reach)
+                             for path in (known_path, table_path))
+            found = union_all([alerts(arrived, arrived.union(known)), alerts(known, arrived)]).distinct()
+            found.join(issued, BURGLARY, "left_anti").write.mode("append").parquet(table_path)
+            # Last, so that a batch which is run again after a stop still raises its alerts.
+            arrived.join(known, BURGLARY, "left_anti").write.mode("append").parquet(known_path)
+        arrived.unpersist()
+
+    writer = (extract_stream(spark, source, files_per_batch).writeStream.foreachBatch(raise_alerts)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    session_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
-    try:
-        return writer.start(table_path)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", session_partitions)
+    return writer.start()
 
 
 def live_burglary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,8 @@ def test_alerts_survive_restarts_and_any_order(spark, workdir):
             burglary_alerts.start_burglary_alerts(spark, landing, table, progress, files_per_batch=3).awaitTermination()
         found = rows_of(spark.read.schema(burglary_alerts.ALERT_SCHEMA).parquet(table).select("dr_no", "date_occ"))
         assert len(found) == 2 and set(found) == expected
+        # What has arrived is kept as a table, not in the memory of a stream's state.
+        assert not os.path.exists(os.path.join(progress, "state"))
 
 
 def cheapest_split(x, shortest, penalty):
