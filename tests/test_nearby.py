@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import vincenty_km
+from blotter.operators import nearby
 from blotter.operators.nearby import nearest_places
 from blotter.plans import forecast, nearest, station_sites
 from blotter.plans.near_repeats import near_repeats
@@ -50,6 +51,23 @@ def test_nearest_place_however_far(spark):
         assert found["place"] == np.flatnonzero(row <= row.min() + 1e-6)[0]
 
 
+def test_densely_lying_places_are_not_all_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(measured, *columns, closest=nearby.closest):
+        compared.append(measured.count())
+        return closest(measured, *columns)
+
+    monkeypatch.setattr(nearby, "closest", counted)
+    draw = np.random.default_rng(7)
+    points, places = (np.array([34.0, -118.0]) + draw.uniform(0, 0.01, (n, 2)) for n in (100, 3_000))
+    found = nearest_places(spark.createDataFrame(points.tolist(), "lat double, lon double"), spark.createDataFrame(
+        [(*p, k) for k, p in enumerate(places.tolist())], "lat double, lon double, place int"), "place").collect()
+    km = all_distances(points, places)
+    assert {(r["lat"], r["lon"]): r["place"] for r in found} == {tuple(p): k for p, k in zip(points.tolist(), km.argmin(1))}
+    assert sum(compared) < 100 * len(points)
+
+
 def test_no_place_at_all(spark):
     points = spark.createDataFrame([(1.0, 1.0)], "lat double, lon double")
     places = spark.createDataFrame([], "lat double, lon double, place int")
