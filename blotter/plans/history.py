@@ -16,6 +16,9 @@ from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.storage import latest_version, next_version_path
 from blotter.tables import EXTRACTS, job_dir, read_extract
 
+# Report numbers that a join may copy to every task, so that whole reports stay where they are.
+COPIED_NUMBERS = 5_000_000
+
 STORED_SCHEMA = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField("valid_from", T.IntegerType()),
                               T.StructField("replaces", T.IntegerType())])
 
@@ -32,6 +35,10 @@ def stored_deliveries(spark: SparkSession, table_dir: str) -> list[str]:
     return paths
 
 
+def _copied_if_few(numbers: DataFrame) -> DataFrame:
+    return F.broadcast(numbers) if numbers.count() <= COPIED_NUMBERS else numbers
+
+
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """All versions with valid_from and valid_to, the delivery that replaced them (null: current)."""
     paths = stored_deliveries(spark, table_dir)
@@ -39,7 +46,7 @@ def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     # Of these, only three columns of the few replacing rows are read.
     ended = stored.where("replaces is not null").select(
         "dr_no", F.col("replaces").alias("valid_from"), F.col("valid_from").alias("valid_to"))
-    return stored.drop("replaces").join(ended, ["dr_no", "valid_from"], "left").select(
+    return stored.drop("replaces").join(_copied_if_few(ended), ["dr_no", "valid_from"], "left").select(
         *INCIDENT_COLUMNS, "valid_from", "valid_to")
 
 
@@ -60,14 +67,22 @@ def apply_delivery(spark: SparkSession, table_dir: str, reports: DataFrame, numb
         return False
     if number > known + 1:
         raise ValueError(f"delivery {number} can't follow delivery {known}")
-    reports = reports.select(*INCIDENT_COLUMNS).dropDuplicates(["dr_no"])
+    reports, history = reports.select(*INCIDENT_COLUMNS), read_history(spark, table_dir)
     row = F.struct(*INCIDENT_COLUMNS)
-    # Of the history, only reports that are delivered again go into the comparison.
-    current = (read_history(spark, table_dir).where("valid_to is null").join(reports.select("dr_no"), "dr_no", "left_semi")
+    # Only reports that come twice or are in the history are compared; the others are stored from where they are read.
+    numbers = reports.select("dr_no", F.lit(True).alias("delivered")).union(history.select("dr_no", F.lit(False)))
+    again = numbers.groupBy("dr_no").agg(F.count("*").alias("n"), F.max("delivered").alias("delivered")).where(
+        "n > 1 and delivered").select(F.col("dr_no").alias("number")).persist()
+    known = _copied_if_few(again)
+    same = F.col("dr_no").eqNullSafe(F.col("number"))
+    current = (history.where("valid_to is null").join(known, same, "left_semi")
                .select("dr_no", row.alias("current"), F.col("valid_from").alias("replaces")))
-    changed = reports.join(current, "dr_no", "left").where(~row.eqNullSafe(F.col("current")))
-    changed.select(*INCIDENT_COLUMNS, F.lit(number).alias("valid_from"), "replaces").write.mode("errorifexists").parquet(
+    changed = (reports.join(known, same, "left_semi").dropDuplicates(["dr_no"]).join(current, "dr_no", "left")
+               .where(~row.eqNullSafe(F.col("current"))).select(*INCIDENT_COLUMNS, "replaces"))
+    brought = reports.join(known, same, "left_anti").withColumn("replaces", F.lit(None).cast("int")).union(changed)
+    brought.select(*INCIDENT_COLUMNS, F.lit(number).alias("valid_from"), "replaces").write.mode("errorifexists").parquet(
         next_version_path(spark, _delivery_dir(table_dir, number)))
+    again.unpersist()
     return True
 
 

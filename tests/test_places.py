@@ -134,6 +134,22 @@ def test_history_keeps_versions_and_reruns_write_nothing(spark, workdir):
     assert sorted(rows_of(known), key=str) == [(1, "AA"), (2, "IC"), (3, None), (4, "IC")]
 
 
+def test_history_leaves_whole_reports_where_they_are(spark, workdir):
+    table = os.path.join(workdir, "reports")
+    for number, status in enumerate(("IC", "AA"), 1):
+        reports = spark.createDataFrame([report(k, status=status) for k in (1, 1, number + 1)], INCIDENT_SCHEMA)
+        history.apply_delivery(spark, table, reports, number)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        versions = history.read_history(spark, table)
+        assert "hashpartitioning" not in versions._jdf.queryExecution().executedPlan().toString()
+        assert sorted(rows_of(versions.select("dr_no", "valid_from", F.coalesce("valid_to", F.lit(0))))) == [
+            (1, 1, 2), (1, 2, 0), (2, 1, 0), (3, 2, 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_window_touches_few_files(spark, workdir):
     pick = random.Random(5)
     rows = [(k, 34 + pick.random(), -118 - pick.random()) for k in range(20_000)] + [(-1, None, -118.0), (-2, 0.0, 0.0)]
