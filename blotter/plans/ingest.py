@@ -24,7 +24,7 @@ from blotter.operators.sets import union_positional, union_tagged
 from blotter.plans.incidents import normalize
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, INCOME_SCHEMA
 from blotter.sources.readers import read_csv, read_parquet
-from blotter.sources.writers import write_csv, write_parquet
+from blotter.sources.writers import PACKED_CSV, write_csv, write_parquet
 from blotter.sources.storage import merge_into_versioned
 from blotter.tables import (
     EARLY_EXTRACT,
@@ -48,11 +48,11 @@ def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_csv_and_parquet(df: DataFrame, out_dir: str, name: str) -> tuple[str, str]:
-    """Write `df` as `name.csv` and `name.parquet` under `out_dir`, replacing
+    """Write `df` as `name.csv` (packed part files) and `name.parquet` under `out_dir`, replacing
     earlier outputs, and return both paths."""
     csv_path = f"{out_dir.rstrip('/')}/{name}.csv"
     parquet_path = f"{out_dir.rstrip('/')}/{name}.parquet"
-    write_csv(df, csv_path)
+    write_csv(df, csv_path, **PACKED_CSV)
     write_parquet(df, parquet_path)
     return csv_path, parquet_path
 

@@ -14,6 +14,10 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The text of a table takes several times the room of its Parquet copy, so large CSV folders are packed.
+# Readers unpack a file by its ending, as a whole, so its rows are limited.
+PACKED_CSV = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "1000000"}
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
     """Write a CSV folder with a header row; null is written as an empty field."""
