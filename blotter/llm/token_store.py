@@ -126,8 +126,8 @@ class WaveletMatrix:
         for k in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[k], count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[:self.zeros[k]]
-            above[ones] = ids[self.zeros[k]:] | ids.dtype.type(1 << len(self.planes) - 1 - k)
+            above[np.flatnonzero(~ones)] = ids[:self.zeros[k]]  # places are followed faster than masks
+            above[np.flatnonzero(ones)] = ids[self.zeros[k]:] | ids.dtype.type(1 << len(self.planes) - 1 - k)
             ids = above
         return ids.astype(np.uint32)
 

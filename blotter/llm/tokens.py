@@ -42,8 +42,8 @@ def split_at_stops(found: w.Words, offsets: np.ndarray) -> w.Words:
     letter, stop = _LETTER[found.data], _STOP[found.data]
     cuts = np.flatnonzero((letter[:-1] & stop[1:]) | (stop[:-1] & letter[1:])) + 1
     cuts = cuts[~np.isin(cuts, offsets)]
-    starts = np.sort(np.concatenate([found.starts, cuts]))
-    return w.Words(found.data, starts, np.sort(np.concatenate([found.ends, cuts])), np.searchsorted(starts, offsets))
+    starts = np.sort(np.concatenate([found.starts, cuts]), kind="stable")  # fast for two sorted parts
+    return w.Words(found.data, starts, np.sort(np.concatenate([found.ends, cuts]), kind="stable"), np.searchsorted(starts, offsets))
 
 
 class WordMemory:
